@@ -153,15 +153,19 @@ def max_store_id(store_orders: DataFrame) -> int:
 
 
 def split_store_rows(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Headers and linked item rows of nested stored orders.
-
-    Item ids are the header id times 1000 plus the list position, unique
-    because an order holds far fewer than 1000 items.
-    """
+    """Headers and item rows (linked by the header ``id``) of nested stored
+    orders.  Item rows carry their list position ``pos``; callers assign
+    item ids."""
     headers = stored.select(*STORE_ORDER_COLUMNS)
     items = stored.select(F.col("id").alias("order_id"),
                           F.posexplode("items").alias("pos", "item")).select(
-        (F.col("order_id") * 1000 + F.col("pos")).alias("id"), "order_id",
-        "item.product_id", "item.product_name", "item.category", "item.unit_price",
-        "item.quantity", "item.line_total")
+        "order_id", "pos", "item.product_id", "item.product_name", "item.category",
+        "item.unit_price", "item.quantity", "item.line_total")
     return headers, items
+
+
+def assign_item_ids(items: DataFrame, above: int) -> DataFrame:
+    """Item ids greater than ``above``, unique (see :func:`assign_store_ids`)."""
+    return items.select((F.lit(above) + F.monotonically_increasing_id() + 1).alias("id"),
+                        "order_id", "product_id", "product_name", "category",
+                        "unit_price", "quantity", "line_total")

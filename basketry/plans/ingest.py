@@ -94,8 +94,7 @@ def store_live_orders(spark: SparkSession, folder: str) -> DataFrame:
     nested.write.mode("overwrite").parquet(root + "/staged")
     staged = spark.read.parquet(root + "/staged")
     headers, new_items = S.split_store_rows(staged)
-    item_base = items.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    new_items = new_items.withColumn("id", F.lit(item_base) + F.monotonically_increasing_id() + 1)
+    new_items = S.assign_item_ids(new_items, S.max_store_id(items))
     store_sink.commit(spark, root + "/store", "batch-00000001",
                       {"store_orders": headers, "store_order_items": new_items})
     V.rejected_records(raw).write.mode("overwrite").parquet(root + "/rejected")

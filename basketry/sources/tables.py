@@ -45,12 +45,16 @@ def read_order_stream(spark: SparkSession, fmt: str = "kafka", options: dict | N
     """The order stream with the broker's record columns.
 
     With ``fmt="kafka"`` the options are the Kafka source's
-    (``kafka.bootstrap.servers``, ``subscribe``, ``startingOffsets``...).
+    (``kafka.bootstrap.servers``, ``subscribe``, ``startingOffsets``...);
+    ``minPartitions`` defaults to the cluster's task slots, so parsing is
+    spread over all cores rather than one task per topic partition.
     Any other format reads files that hold the same columns, which is how
     stored records are replayed.
     """
     reader = spark.readStream.format(fmt)
-    if fmt != "kafka":
+    if fmt == "kafka":
+        reader = reader.option("minPartitions", str(spark.sparkContext.defaultParallelism))
+    else:
         reader = reader.schema(STREAM_RECORD)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)

@@ -1,0 +1,67 @@
+"""First arrival wins, across micro-batches, with exact retractions.
+
+An order id is accepted from its first valid record by
+``(created_at, partition, offset)``.  Records arrive out of that order
+(create times run behind arrival), so a later micro-batch can bring a
+record that beats the one already counted.  The ledger keeps each order
+id's current winner and turns every micro-batch into signed deltas: ``+1``
+rows for new winners and ``-1`` rows for the winners they replace.  Any sum
+over the deltas (orders, revenue, per-minute and per-product totals,
+per-customer order counts) then equals the same sum over the true winners.
+
+Winners and deltas are written per batch (``batch_id=<n>`` folders), and a
+batch reads only what earlier batches wrote, so a replayed batch rewrites
+exactly its own output.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from basketry.operators.orders import first_per_order
+from basketry.streaming.runner import read_versions_before, write_version
+
+CONTRIBUTION = ("order_id", "customer_id", "country", "currency", "total_amount",
+                "created_at", "partition", "offset", "items")
+
+
+class FirstWinsLedger:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.winners = f"{root}/winners"
+        self.deltas_path = f"{root}/deltas"
+
+    def _previous(self, keys: DataFrame, batch_id: int) -> DataFrame | None:
+        prior = read_versions_before(self.spark, self.winners, batch_id)
+        if prior is None:
+            return None
+        latest = Window.partitionBy("order_id").orderBy(F.desc("batch_id"))
+        return (prior.join(keys, "order_id", "left_semi")
+                .withColumn("_r", F.row_number().over(latest))
+                .where(F.col("_r") == 1).drop("_r", "batch_id"))
+
+    def apply(self, orders: DataFrame, batch_id: int) -> DataFrame:
+        """Signed deltas of this batch's valid orders; written, then read back."""
+        cand = first_per_order(orders.select(*CONTRIBUTION)).withColumn("_old", F.lit(False))
+        prev = self._previous(cand.select("order_id"), batch_id)
+        if prev is None:
+            changed = cand.drop("_old")
+            retracted = None
+        else:
+            both = cand.unionByName(prev.withColumn("_old", F.lit(True)))
+            order = Window.partitionBy("order_id").orderBy(
+                "created_at", "partition", "offset", F.desc("_old"))
+            ranked = both.withColumn("_r", F.row_number().over(order))
+            ranked = ranked.withColumn(
+                "_moved", F.max(F.when((F.col("_r") == 1) & ~F.col("_old"), 1).otherwise(0))
+                .over(Window.partitionBy("order_id")) == 1)
+            changed = ranked.where((F.col("_r") == 1) & ~F.col("_old")).select(*CONTRIBUTION)
+            retracted = ranked.where(F.col("_old") & F.col("_moved")).select(*CONTRIBUTION)
+        write_version(changed, self.winners, batch_id)
+        won = self.spark.read.parquet(f"{self.winners}/batch_id={batch_id}")
+        deltas = won.withColumn("sign", F.lit(1))
+        if retracted is not None:
+            deltas = deltas.unionByName(retracted.withColumn("sign", F.lit(-1)))
+        write_version(deltas, self.deltas_path, batch_id)
+        return self.spark.read.parquet(f"{self.deltas_path}/batch_id={batch_id}")
