@@ -74,11 +74,11 @@ class StarLoader:
         if old_p is not None:
             prod = prod.unionByName(old_p)
         new_c = cust.groupBy("customer_id").agg(
-            F.max_by(F.struct("country", "order_ts"), "order_ts").alias("w")).select(
+            F.max(F.struct("order_ts", "country")).alias("w")).select(
             "customer_id", "w.country", "w.order_ts")
         new_p = prod.groupBy("product_id").agg(
-            F.max_by(F.struct("product_name", "category", "order_ts"), "order_ts")
-            .alias("w")).select("product_id", "w.product_name", "w.category", "w.order_ts")
+            F.max(F.struct("order_ts", "product_name", "category")).alias("w")).select(
+            "product_id", "w.product_name", "w.category", "w.order_ts")
         self.loads += 1
         versions.commit(self.spark, self.dims_root, f"snapshot-{self.loads:08d}",
                         {"dim_customer": new_c, "dim_product": new_p})

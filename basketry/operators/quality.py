@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.functions.text import fold
 from basketry.functions.timefmt import utc_day
 from basketry.operators.orders import stored_ids
 from basketry.operators.sequence import prior_max
@@ -113,7 +114,7 @@ def lake_null_audit(lake: DataFrame) -> DataFrame:
 def customer_country_conflicts(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Customers whose lines name two or more countries (trimmed,
     case-folded), with the country the dimension keeps."""
-    norm = F.lower(F.trim(F.col("country")))
+    norm = fold(F.col("country"))
     per = (lines.where(F.col("customer_id").isNotNull())
            .groupBy("customer_id")
            .agg(F.count_distinct(norm).alias("countries"), F.count(F.lit(1)).alias("lines"))

@@ -51,16 +51,21 @@ def to_fact(lines: DataFrame) -> DataFrame:
 
 
 def build_dim_customer(lines: DataFrame) -> DataFrame:
-    """One (customer_id, country) per customer: the latest line's country."""
+    """One (customer_id, country) per customer: the latest line's country.
+
+    Lines at the same latest time are broken deterministically: the greatest
+    country wins, a null only when all of them are null.
+    """
     return (lines.where(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
-            .agg(F.max_by("country", "order_ts").alias("country")))
+            .agg(F.max_by("country", F.struct("order_ts", "country")).alias("country")))
 
 
 def build_dim_product(lines: DataFrame) -> DataFrame:
     """One (product_id, product_name, category) per product, taken together
-    from its latest line."""
-    latest = F.max_by(F.struct("product_name", "category"), "order_ts")
+    from its latest line (ties: greatest name, then greatest category)."""
+    latest = F.max_by(F.struct("product_name", "category"),
+                      F.struct("order_ts", "product_name", "category"))
     return (lines.where(F.col("product_id").isNotNull())
             .groupBy("product_id").agg(latest.alias("_p"))
             .select("product_id", "_p.product_name", "_p.category"))
