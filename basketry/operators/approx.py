@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from basketry.functions.timefmt import utc_day
 
-# Relative standard deviation of the sketches: about 0.4% (2^16 registers).
-SKETCH_RSD = 0.004
+# Relative standard deviation of the sketches: 0.7% asked, 2^15 registers
+# (about 0.57%), so a 2% bound is more than three standard deviations away.
+SKETCH_RSD = 0.007
 
 
 def _usable_total() -> F.Column:

@@ -16,7 +16,10 @@ def _accepted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return M.dashboard_snapshot(_accepted(spark, folder))
+    """The three dashboard parts read accepted orders once: they are
+    checkpointed (to the shared checkpoint folder) before the summary,
+    minute and product aggregates branch off."""
+    return M.dashboard_snapshot(_accepted(spark, folder).checkpoint())
 
 
 def revenue_per_minute(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +27,11 @@ def revenue_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_minute_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return M.revenue_minute_runs(_accepted(spark, folder))
+    """The run scan reads its input several times (per chunk and for the
+    chunk ends), so the narrow accepted columns are checkpointed first."""
+    narrow = _accepted(spark, folder).select(
+        "partition", "offset", "created_at", "total_amount").checkpoint()
+    return M.revenue_minute_runs(narrow)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
