@@ -17,8 +17,10 @@ The rules, with no range checks:
   numbers);
 * unknown keys are allowed.
 
-Everything here is a SQL expression string over a variant column named
-``v`` (the parsed document), evaluated JVM-side.
+The whole check is one SQL expression.  One-element ``transform`` calls
+bind intermediate values (the parsed document ``v``, its item list ``its``
+and per-item facts ``c``) so each is computed once per record; the result
+is turned into columns by ``inline``.
 """
 
 from __future__ import annotations
@@ -30,141 +32,115 @@ INT_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
 
 # Whole numbers written as strings: optional sign, digits, optional ".000".
 WHOLE_TEXT = r"^\\s*[+-]?[0-9]+(\\.0*)?\\s*$"
-
-
-def parse_document(value: Column) -> Column:
-    """UTF-8 bytes to a variant; null for anything that is not strict JSON."""
-    return F.try_parse_json(value.cast("string"))
-
-
-def _kind(path_expr: str) -> str:
-    return f"schema_of_variant({path_expr})"
-
-
-def _is_string(x: str, field: str) -> str:
-    return f"coalesce({_kind(f'{x}:{field}')} = 'STRING', false)"
-
-
-def _finite_price(x: str) -> str:
-    k = _kind(f"{x}:unit_price")
-    d = f"try_variant_get({x}, '$.unit_price', 'double')"
-    return (
-        f"coalesce(CASE WHEN {k} IN {INT_TYPES} OR {k} LIKE 'DECIMAL%' THEN true "
-        f"WHEN {k} IN ('DOUBLE', 'FLOAT', 'STRING') THEN "
-        f"NOT isnan({d}) AND abs({d}) < double('Infinity') "
-        f"ELSE false END, false)"
-    )
-
-
-def _whole_quantity(x: str) -> str:
-    k = _kind(f"{x}:quantity")
-    b = f"try_variant_get({x}, '$.quantity', 'bigint')"
-    s = f"try_variant_get({x}, '$.quantity', 'string')"
-    return (
-        f"coalesce(CASE WHEN {k} IN {INT_TYPES} THEN true "
-        f"WHEN {k} LIKE 'DECIMAL%' THEN "
-        f"try_variant_get({x}, '$.quantity', 'decimal(38,18)') = cast({b} AS decimal(38,18)) "
-        f"WHEN {k} IN ('DOUBLE', 'FLOAT') THEN "
-        f"try_variant_get({x}, '$.quantity', 'double') = cast({b} AS double) "
-        f"WHEN {k} = 'STRING' THEN {s} RLIKE '{WHOLE_TEXT}' "
-        f"AND try_cast(regexp_extract({s}, '[+-]?[0-9]+', 0) AS bigint) IS NOT NULL "
-        f"ELSE false END, false)"
-    )
-
-
-def quantity_value(x: str) -> str:
-    """64-bit quantity of a valid item (2, 2.0 and "2" all read as 2)."""
-    k = _kind(f"{x}:quantity")
-    s = f"try_variant_get({x}, '$.quantity', 'string')"
-    return (
-        f"CASE WHEN {k} = 'STRING' "
-        f"THEN try_cast(regexp_extract({s}, '[+-]?[0-9]+', 0) AS bigint) "
-        f"ELSE try_variant_get({x}, '$.quantity', 'bigint') END"
-    )
-
-
-def price_value(x: str) -> str:
-    """Unit price of a valid item as a double (string prices as numbers)."""
-    return f"try_variant_get({x}, '$.unit_price', 'double')"
-
-
-def _is_object(x: str) -> str:
-    return f"coalesce(startswith({_kind(x)}, 'OBJECT'), false)"
-
-
-ITEMS = "try_variant_get(v, '$.items', 'array<variant>')"
-
-
-def item_checks(x: str = "x") -> list[tuple[str, str]]:
-    """(failure reason, condition that holds for a good item)."""
-    return [
-        ("item is not an object", _is_object(x)),
-        ("item product_id is not a string", _is_string(x, "product_id")),
-        ("item product_name is not a string", _is_string(x, "product_name")),
-        ("item category is not a string", _is_string(x, "category")),
-        ("item unit_price is not a finite number", _finite_price(x)),
-        ("item quantity is not a whole 64-bit number", _whole_quantity(x)),
-    ]
-
-
-def order_checks() -> list[tuple[str, str]]:
-    """(failure reason, condition that holds for a valid order).
-
-    Conditions assume ``v`` is a parsed object; the first one guards the rest.
-    """
-    cur = _kind("v:currency")
-    items_kind = _kind("v:items")
-    checks = [
-        ("value is not a JSON object without repeated keys",
-         "v IS NOT NULL AND " + _is_object("v")),
-        ("order_id is not a string", _is_string("v", "order_id")),
-        ("customer_id is not a string", _is_string("v", "customer_id")),
-        ("country is not a string", _is_string("v", "country")),
-        ("currency is not a string", f"coalesce({cur} = 'STRING', {cur} IS NULL)"),
-        ("items is not an array", f"coalesce(startswith({items_kind}, 'ARRAY'), false)"),
-    ]
-    for reason, cond in item_checks("x"):
-        checks.append((reason, f"coalesce(forall({ITEMS}, x -> {cond}), true)"))
-    return checks
-
-
-STRICT_CHECK = ("currency is absent", f"{_kind('v:currency')} IS NOT NULL")
-
-
-def reasons_sql(strict: bool = True) -> str:
-    """SQL array of failure reasons; empty exactly when the record passes."""
-    checks = order_checks() + ([STRICT_CHECK] if strict else [])
-    first_reason, first_cond = checks[0]
-    rest = ", ".join(
-        f"CASE WHEN NOT ({cond}) THEN '{reason}' END" for reason, cond in checks[1:])
-    return (f"CASE WHEN NOT ({first_cond}) THEN array('{first_reason}') "
-            f"ELSE filter(array({rest}), r -> r IS NOT NULL) END")
-
-
-def typed_items_sql() -> str:
-    """SQL: items of a valid order, typed and priced, in list order."""
-    q = quantity_value("x")
-    p = price_value("x")
-    return (f"transform({ITEMS}, x -> named_struct("
-            "'product_id', try_variant_get(x, '$.product_id', 'string'), "
-            "'product_name', try_variant_get(x, '$.product_name', 'string'), "
-            "'category', try_variant_get(x, '$.category', 'string'), "
-            f"'unit_price', {p}, 'quantity', {q}, 'line_total', {p} * {q}))")
+DIGITS = "[+-]?[0-9]+"
+
+ABSENT_CURRENCY = "currency is absent"
+NOT_OBJECT = "value is not a JSON object without repeated keys"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` bound to ``value`` (evaluated once)."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
+# Facts about one item variant ``x``, computed once per item.
+ITEM_FACTS = (
+    "named_struct("
+    "'x', x, "
+    "'kind', schema_of_variant(x), "
+    "'pid', schema_of_variant(x:product_id), "
+    "'pname', schema_of_variant(x:product_name), "
+    "'cat', schema_of_variant(x:category), "
+    "'pk', schema_of_variant(x:unit_price), "
+    "'qk', schema_of_variant(x:quantity), "
+    "'price', try_variant_get(x, '$.unit_price', 'double'), "
+    "'qnum', try_variant_get(x, '$.quantity', 'bigint'), "
+    "'qtext', try_variant_get(x, '$.quantity', 'string'))"
+)
+
+PRICE_OK = (
+    f"coalesce(CASE WHEN c.pk IN {INT_TYPES} OR c.pk LIKE 'DECIMAL%' THEN true "
+    "WHEN c.pk IN ('DOUBLE', 'FLOAT', 'STRING') "
+    "THEN NOT isnan(c.price) AND abs(c.price) < double('Infinity') "
+    "ELSE false END, false)"
+)
+
+QUANTITY_OK = (
+    f"coalesce(CASE WHEN c.qk IN {INT_TYPES} THEN true "
+    "WHEN c.qk LIKE 'DECIMAL%' THEN try_variant_get(c.x, '$.quantity', 'decimal(38,18)') "
+    "= cast(c.qnum AS decimal(38,18)) "
+    "WHEN c.qk IN ('DOUBLE', 'FLOAT') THEN try_variant_get(c.x, '$.quantity', 'double') "
+    "= cast(c.qnum AS double) "
+    f"WHEN c.qk = 'STRING' THEN c.qtext RLIKE '{WHOLE_TEXT}' "
+    f"AND try_cast(regexp_extract(c.qtext, '{DIGITS}', 0) AS bigint) IS NOT NULL "
+    "ELSE false END, false)"
+)
+
+QUANTITY = (
+    f"CASE WHEN c.qk = 'STRING' THEN try_cast(regexp_extract(c.qtext, '{DIGITS}', 0) AS bigint) "
+    "ELSE c.qnum END"
+)
+
+ITEM_RULES = (
+    ("item is not an object", "coalesce(startswith(c.kind, 'OBJECT'), false)"),
+    ("item product_id is not a string", "coalesce(c.pid = 'STRING', false)"),
+    ("item product_name is not a string", "coalesce(c.pname = 'STRING', false)"),
+    ("item category is not a string", "coalesce(c.cat = 'STRING', false)"),
+    ("item unit_price is not a finite number", PRICE_OK),
+    ("item quantity is not a whole 64-bit number", QUANTITY_OK),
+)
+
+
+def _order_rules() -> list[tuple[str, str]]:
+    rules = [(f"{f} is not a string", f"coalesce(schema_of_variant(v:{f}) = 'STRING', false)")
+             for f in ("order_id", "customer_id", "country")]
+    rules.append(("currency is not a string",
+                  "coalesce(ck_currency = 'STRING', ck_currency IS NULL)"))
+    rules.append(("items is not an array",
+                  "coalesce(startswith(schema_of_variant(v:items), 'ARRAY'), false)"))
+    for reason, cond in ITEM_RULES:
+        rules.append((reason, f"NOT coalesce(exists(cks, c -> NOT ({cond})), false)"))
+    rules.append((ABSENT_CURRENCY, "ck_currency IS NOT NULL"))
+    return rules
+
+
+def _reasons() -> str:
+    listed = ", ".join(f"CASE WHEN NOT ({cond}) THEN '{reason}' END"
+                       for reason, cond in _order_rules())
+    return (f"CASE WHEN v IS NULL OR NOT coalesce(startswith(schema_of_variant(v), 'OBJECT'), "
+            f"false) THEN array('{NOT_OBJECT}') "
+            f"ELSE filter(array({listed}), r -> r IS NOT NULL) END")
+
+
+TYPED_ITEMS = (
+    "transform(cks, c -> named_struct("
+    "'product_id', try_variant_get(c.x, '$.product_id', 'string'), "
+    "'product_name', try_variant_get(c.x, '$.product_name', 'string'), "
+    "'category', try_variant_get(c.x, '$.category', 'string'), "
+    f"'unit_price', c.price, 'quantity', {QUANTITY}, "
+    f"'line_total', c.price * {QUANTITY}))"
+)
+
+
+def _document() -> str:
+    fields = ", ".join(f"'{f}', try_variant_get(v, '$.{f}', 'string')"
+                       for f in ("order_id", "customer_id", "country", "currency"))
+    body = f"named_struct('reasons', {_reasons()}, {fields}, 'items', {TYPED_ITEMS})"
+    body = _let("ck_currency", "schema_of_variant(v:currency)", body)
+    body = _let("cks", f"transform(try_variant_get(v, '$.items', 'array<variant>'), "
+                       f"x -> {ITEM_FACTS})", body)
+    return body
 
 
 def checked_document(value_col: str = "value") -> Column:
     """Generator of one row of checked fields per record.
 
-    The record's bytes are parsed once and bound to ``v`` by a one-element
-    ``transform``; ``inline`` turns the resulting struct into columns:
-    ``reasons`` (strict policy), ``order_id``, ``customer_id``, ``country``,
-    ``currency`` (as sent) and typed ``items``.  As a generator it is
-    evaluated once per row, and filters on its columns stay above it.
+    Columns: ``reasons`` (every failed rule under the strict policy, so
+    empty exactly when the record is strictly valid), ``order_id``,
+    ``customer_id``, ``country`` and ``currency`` (as sent, null when absent)
+    and typed, priced ``items`` (64-bit quantities; "2" and 2.0 read as 2,
+    string prices as numbers; ``line_total = unit_price * quantity``).  As a
+    generator it runs once per row, and filters on its columns stay above it.
     """
-    fields = ", ".join(
-        f"'{f}', try_variant_get(v, '$.{f}', 'string')"
-        for f in ("order_id", "customer_id", "country", "currency"))
-    body = (f"named_struct('reasons', {reasons_sql(True)}, {fields}, "
-            f"'items', {typed_items_sql()})")
-    return F.expr(
-        f"inline(transform(array(try_parse_json(cast({value_col} AS string))), v -> {body}))")
+    doc = f"try_parse_json(cast({value_col} AS string))"
+    return F.expr(f"inline(array({_let('v', doc, _document())}))")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import jsonrules as R
 
-ABSENT_CURRENCY = R.STRICT_CHECK[0]
+ABSENT_CURRENCY = R.ABSENT_CURRENCY
 
 
 def check_records(raw: DataFrame, *keep: str) -> DataFrame:
