@@ -111,3 +111,60 @@ def priced(d: dict):
     for it in items:
         total += it[5]
     return items, float(total)
+
+
+def distinct_records(rows):
+    """Rows (partition, offset, timestamp, value), one per (partition, offset)."""
+    seen = {}
+    for r in rows:
+        seen.setdefault((r[0], r[1]), r)
+    return list(seen.values())
+
+
+def accepted(rows):
+    """order_id -> (key, order dict) of the first valid record per id."""
+    best = {}
+    for p, o, ts, value in rows:
+        ok, _, d = check(value)
+        if not ok:
+            continue
+        key = (ts, p, o)
+        if d["order_id"] not in best or key < best[d["order_id"]][0]:
+            best[d["order_id"]] = (key, d)
+    return best
+
+
+def minute_runs(rows):
+    """(partition, run_no) -> (bucket, first_offset, value, orders)."""
+    acc = accepted(rows)
+    per_part = {}
+    for oid, (key, d) in acc.items():
+        ts, p, o = key
+        per_part.setdefault(p, []).append((o, ts.strftime("%Y-%m-%d %H:%M"), priced(d)[1]))
+    out = {}
+    for p, recs in per_part.items():
+        run, last = 0, None
+        for o, bucket, total in sorted(recs):
+            if bucket != last:
+                run += 1
+                out[(p, run)] = [bucket, o, 0.0, 0]
+                last = bucket
+            out[(p, run)][2] += total
+            out[(p, run)][3] += 1
+    return out
+
+
+def out_of_order(rows):
+    """(partition, offset) -> lag in microseconds, for late records."""
+    per_part = {}
+    for p, o, ts, _ in distinct_records(rows):
+        per_part.setdefault(p, []).append((o, ts))
+    out = {}
+    for p, recs in per_part.items():
+        top = None
+        for o, ts in sorted(recs):
+            if top is not None and ts < top:
+                d = top - ts
+                out[(p, o)] = (d.days * 86400 + d.seconds) * 1_000_000 + d.microseconds
+            top = ts if top is None or ts > top else top
+    return out
