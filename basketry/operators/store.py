@@ -169,3 +169,26 @@ def assign_item_ids(items: DataFrame, above: int) -> DataFrame:
     return items.select((F.lit(above) + F.monotonically_increasing_id() + 1).alias("id"),
                         "order_id", "product_id", "product_name", "category",
                         "unit_price", "quantity", "line_total")
+
+
+def store_stream_reconciliation(accepted: DataFrame, store_orders: DataFrame,
+                                tolerance: float = 0.005) -> DataFrame:
+    """Orders present both in the store and among accepted stream orders,
+    with both totals and whether they agree within ``tolerance``.
+
+    Compared on exact decimals; ``status`` is 'match' or 'mismatch'.
+    """
+    s = store_orders.select("order_id", F.col("id").alias("store_id"),
+                            F.col("total_amount").alias("store_total"),
+                            F.col("customer_id").alias("store_customer_id"))
+    a = accepted.select("order_id", F.col("total_amount").alias("stream_total"),
+                        F.col("customer_id").alias("stream_customer_id"))
+    diff = F.abs(F.col("store_total").cast("decimal(38,10)")
+                 - F.col("stream_total").cast("decimal(38,10)"))
+    return (a.join(s, "order_id")
+            .select("order_id", "store_id", "store_total", "stream_total",
+                    diff.cast("double").alias("difference"),
+                    (F.col("store_customer_id") == F.col("stream_customer_id"))
+                    .alias("same_customer"),
+                    F.when(diff > F.lit(tolerance), "mismatch").otherwise("match")
+                    .alias("status")))

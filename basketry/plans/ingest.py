@@ -83,7 +83,8 @@ def publish_order_events(spark: SparkSession, folder: str) -> DataFrame:
 def store_live_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The live order path in batch: accept new orders (USD default, first
     arrival wins, ids not already stored), price them and commit headers
-    with their items to the store in one visible step."""
+    with their items to the store in one visible step.  Rejected records and
+    duplicate requests are written back with their reasons."""
     ensure_utc(spark)
     raw = read_order_events(spark, folder)
     stored = read_table(spark, folder, "store_orders")
@@ -98,5 +99,8 @@ def store_live_orders(spark: SparkSession, folder: str) -> DataFrame:
     store_sink.commit(spark, root + "/store", "batch-00000001",
                       {"store_orders": headers, "store_order_items": new_items})
     V.rejected_records(raw).write.mode("overwrite").parquet(root + "/rejected")
+    (O.dedupe_orders(raw, stored).where(F.col("status") == "duplicate")
+     .withColumn("reasons", F.array(F.lit("order_id already stored or repeated")))
+     .write.mode("overwrite").parquet(root + "/duplicates"))
     return staged.select("order_id", "customer_id", "country", "currency",
                          "total_amount", "created_at", "items")

@@ -50,3 +50,13 @@ def stored_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 def empty_orders(spark: SparkSession, folder: str) -> DataFrame:
     return S.empty_orders(*_tables(spark, folder, "store_orders", "store_order_items"))
+
+
+def store_stream_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream orders that the store also holds, with both totals compared."""
+    from basketry.operators.orders import accepted_orders
+    from basketry.sources.tables import read_order_events
+
+    ensure_utc(spark)
+    return S.store_stream_reconciliation(accepted_orders(read_order_events(spark, folder)),
+                                         read_table(spark, folder, "store_orders"))

@@ -82,3 +82,18 @@ def test_approximate_reports_within_bounds(spark, sf01):
         lo = sum(1 for v in values if v < r.value)
         hi = sum(1 for v in values if v <= r.value)
         assert lo - 0.01 * n <= r.q * n <= hi + 0.01 * n
+
+
+def test_store_stream_reconciliation(spark, odd):
+    from basketry.plans import store
+
+    got = {r.order_id: r for r in store.store_stream_reconciliation(spark, odd).collect()}
+    events = spark.read.parquet(odd + "/order_events.parquet")
+    acc = brute.accepted([(r.partition, r.offset, r.timestamp, r.value) for r in events.collect()])
+    stored = {r.order_id: r for r in spark.read.parquet(odd + "/store_orders.parquet").collect()}
+    assert set(got) == set(acc) & set(stored)
+    for oid, r in got.items():
+        total = brute.priced(acc[oid][1])[1]
+        assert r.stream_total == pytest.approx(total, rel=1e-12, abs=1e-9)
+        assert r.status == ("mismatch" if abs(stored[oid].total_amount - total) > 0.005 + 1e-9
+                            else "match")
