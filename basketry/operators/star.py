@@ -72,10 +72,14 @@ def build_dim_product(lines: DataFrame) -> DataFrame:
 
 
 class Star:
-    """The fact and both dimensions derived from one lake frame."""
+    """The fact and both dimensions derived from one lake frame.
 
-    def __init__(self, lake: DataFrame):
-        self.lines = fact_lines(lake)
+    ``lines`` may be given instead of ``lake`` when the fact lines were
+    already computed (for instance checkpointed once for several writes).
+    """
+
+    def __init__(self, lake: DataFrame | None = None, lines: DataFrame | None = None):
+        self.lines = lines if lines is not None else fact_lines(lake)
         self.fact = to_fact(self.lines)
         self.dim_customer = build_dim_customer(self.lines)
         self.dim_product = build_dim_product(self.lines)

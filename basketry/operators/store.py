@@ -70,12 +70,18 @@ def surviving_rows(headers: DataFrame, items: DataFrame) -> DataFrame:
             .unionByName(items.select(F.lit("store_order_items").alias("table_name"), "id")))
 
 
-def _not_null(df: DataFrame, table: str, col: str) -> DataFrame:
-    return df.agg(F.count_if(F.col(col).isNull()).alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(f"not_null({col})").alias("rule"), "violations")
+def _not_null(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
+    """Null counts of several columns in one pass, one row per rule."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+    rules = F.explode(F.array(*[
+        F.struct(F.lit(f"not_null({c})").alias("rule"), F.col(c).alias("violations"))
+        for c in cols]))
+    return counts.select(rules.alias("r")).select(
+        F.lit(table).alias("table_name"), "r.rule", "r.violations")
 
 
 def _unique(df: DataFrame, table: str, col: str) -> DataFrame:
+    """Rows whose non-null value of ``col`` occurs in another row too."""
     repeated = (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") > 1))
     return repeated.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")).select(
@@ -83,15 +89,17 @@ def _unique(df: DataFrame, table: str, col: str) -> DataFrame:
 
 
 def check_constraints(store_orders: DataFrame, store_items: DataFrame) -> DataFrame:
-    """Violation counts of the store's declared rules, zero counts included."""
+    """Violation counts of the store's declared rules, zero counts included.
+
+    Not-null rules take one pass per table; each unique rule is one
+    aggregation on its column; the foreign key is one anti join.
+    """
     o, i = "store_orders", "store_order_items"
     parts = [
-        _not_null(store_orders, o, "id"), _unique(store_orders, o, "id"),
-        _not_null(store_orders, o, "order_id"), _unique(store_orders, o, "order_id"),
-        _not_null(store_orders, o, "customer_id"), _not_null(store_orders, o, "total_amount"),
-        _not_null(store_items, i, "id"), _unique(store_items, i, "id"),
-        _not_null(store_items, i, "product_id"), _not_null(store_items, i, "unit_price"),
-        _not_null(store_items, i, "quantity"), _not_null(store_items, i, "line_total"),
+        _not_null(store_orders, o, ["id", "order_id", "customer_id", "total_amount"]),
+        _unique(store_orders, o, "id"), _unique(store_orders, o, "order_id"),
+        _not_null(store_items, i, ["id", "product_id", "unit_price", "quantity", "line_total"]),
+        _unique(store_items, i, "id"),
     ]
     dangling = (store_items.where(F.col("order_id").isNotNull())
                 .join(store_orders.select(F.col("id").alias("_hid")),

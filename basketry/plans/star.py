@@ -28,8 +28,13 @@ def _star(spark: SparkSession, folder: str) -> Star:
 
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Full load: both dimensions and the fact (partitioned by order date)
-    published to the warehouse namespace; returns the fact."""
-    star = _star(spark, folder)
+    published to the warehouse namespace; returns the fact.
+
+    The three tables are three writes; the fact lines under them (one lake
+    shuffle) are checkpointed once rather than recomputed per write.
+    """
+    ensure_utc(spark)
+    star = Star(lines=ST.fact_lines(read_lake(spark, folder)).checkpoint())
     location = run_folder(spark, "load_star_schema") + "/warehouse"
     publish_star(spark, NAMESPACE, {
         "dim_customer": star.dim_customer,
