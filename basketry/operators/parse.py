@@ -32,6 +32,30 @@ def parse_order_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def explode_order_items(orders: DataFrame) -> DataFrame:
+    """One row per item (``item`` struct, ``line_no`` its 0-based position).
+
+    Not the outer form: an empty or null item list gives no row, as in the
+    lake; a null item gives a row with a null ``item``.
+    """
+    cols = [c for c in orders.columns if c != "items"]
+    return orders.select(*cols, F.posexplode("items").alias("line_no", "item"))
+
+
+def price_lines(lines: DataFrame) -> DataFrame:
+    """``line_total = unit_price * quantity`` (no tax, discount or rounding)."""
+    return lines.withColumn("line_total", F.col("unit_price") * F.col("quantity"))
+
+
+def stamp_orders(orders: DataFrame, ts_col: str | None = "timestamp") -> DataFrame:
+    """``order_ts``: the source's create time, else the current time.
+
+    Prefer the source time: ``current_timestamp()`` changes on a backfill.
+    """
+    ts = F.col(ts_col) if ts_col else F.current_timestamp()
+    return orders.withColumn("order_ts", ts)
+
+
 def flatten_order_lines(orders: DataFrame) -> DataFrame:
     """One priced lake line per item of each parsed order.
 
@@ -39,25 +63,17 @@ def flatten_order_lines(orders: DataFrame) -> DataFrame:
     null item fields.  ``line_total`` is ``unit_price * quantity`` in double
     precision and ``order_ts`` is the record timestamp.  Narrow: no shuffle.
     """
+    items = explode_order_items(stamp_orders(orders).select(
+        "order_id", "customer_id", "country", "currency", "order_ts", "items"))
     item = F.col("item")
-    price = item.getField("unit_price")
-    qty = item.getField("quantity")
-    return (
-        orders.select(
-            "order_id", "customer_id", "country", "currency",
-            F.col("timestamp").alias("order_ts"),
-            F.explode("items").alias("item"))
-        .select(
-            "order_id", "customer_id", "country", "currency",
-            item.getField("product_id").alias("product_id"),
-            item.getField("product_name").alias("product_name"),
-            item.getField("category").alias("category"),
-            price.alias("unit_price"),
-            qty.alias("quantity"),
-            (price * qty).alias("line_total"),
-            "order_ts")
-        .select(*LAKE_COLUMNS)
-    )
+    return price_lines(items.select(
+        "order_id", "customer_id", "country", "currency",
+        item.getField("product_id").alias("product_id"),
+        item.getField("product_name").alias("product_name"),
+        item.getField("category").alias("category"),
+        item.getField("unit_price").alias("unit_price"),
+        item.getField("quantity").alias("quantity"),
+        "order_ts")).select(*LAKE_COLUMNS)
 
 
 def lake_lines(raw: DataFrame) -> DataFrame:

@@ -160,6 +160,11 @@ def max_store_id(store_orders: DataFrame) -> int:
     return store_orders.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
 
+def normalize_orders(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split nested orders into header rows and item rows linked by key."""
+    return split_store_rows(stored)
+
+
 def split_store_rows(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Headers and item rows (linked by the header ``id``) of nested stored
     orders.  Item rows carry their list position ``pos``; callers assign

@@ -74,17 +74,21 @@ def valid_orders(raw: DataFrame, strict: bool = False) -> DataFrame:
     """
     checked = check_records(raw, "partition", "offset", "timestamp", "value")
     good = checked.filter(F.col("valid_strict") if strict else F.col("valid"))
-    typed = good.select(
+    typed = default_currency(good.select(
         "partition", "offset", "value",
         F.col("timestamp").alias("created_at"),
-        "order_id", "customer_id", "country",
-        F.col("currency").alias("currency_sent"),
-        F.coalesce(F.col("currency"), F.lit("USD")).alias("currency"),
-        "items",
-    )
+        "order_id", "customer_id", "country", "currency", "items",
+    ))
     return typed.select(
         "*",
         F.aggregate("items", F.lit(0.0).cast("double"),
                     lambda acc, x: acc + x.getField("line_total")).alias("total_amount"),
         F.size("items").cast("int").alias("item_count"),
     )
+
+
+def default_currency(orders: DataFrame, default: str = "USD") -> DataFrame:
+    """Fill an absent currency (the live API's default); keeps what was sent
+    in ``currency_sent``."""
+    return orders.withColumn("currency_sent", F.col("currency")).withColumn(
+        "currency", F.coalesce(F.col("currency"), F.lit(default)))
