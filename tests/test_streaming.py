@@ -7,7 +7,6 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from basketry.operators import metrics as M
 from basketry.operators.orders import accepted_orders
