@@ -24,6 +24,7 @@ def _usable_total() -> F.Column:
 
 
 def approx_unique_customers(lake: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+    """Estimated distinct non-null customer ids and the exact count of their lines."""
     c = lake.where(F.col("customer_id").isNotNull())
     return c.agg(F.approx_count_distinct("customer_id", rsd).cast("double")
                  .alias("customers_estimate"),
@@ -31,6 +32,7 @@ def approx_unique_customers(lake: DataFrame, rsd: float = SKETCH_RSD) -> DataFra
 
 
 def approx_daily_unique_customers(lake: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+    """Estimated distinct customer ids per UTC day of order_ts."""
     return (lake.where(F.col("customer_id").isNotNull())
             .groupBy(utc_day(F.col("order_ts")).alias("day"))
             .agg(F.approx_count_distinct("customer_id", rsd).cast("double")
@@ -38,6 +40,7 @@ def approx_daily_unique_customers(lake: DataFrame, rsd: float = SKETCH_RSD) -> D
 
 
 def approx_top_products(lake: DataFrame, k: int = 20) -> DataFrame:
+    """Top ``k`` products by the sum of usable line totals (neither null nor NaN)."""
     per = (lake.where(F.col("product_id").isNotNull() & _usable_total())
            .groupBy("product_id").agg(F.sum("line_total").alias("revenue")))
     top = per.orderBy(F.desc("revenue"), "product_id").limit(k)

@@ -18,14 +18,17 @@ from basketry.operators.star import Star, fact_with_customer, fact_with_product
 
 
 def revenue() -> Column:
+    """Exact decimal revenue (nulls skipped; null when none)."""
     return F.sum("line_total").alias("revenue")
 
 
 def orders() -> Column:
+    """Distinct non-null order ids."""
     return F.count_distinct("order_id").alias("orders")
 
 
 def quantity() -> Column:
+    """Exact sum of non-null quantities."""
     return F.sum("quantity").alias("quantity")
 
 
@@ -37,6 +40,7 @@ def measures(fact: DataFrame, by=(), where: Column | None = None) -> DataFrame:
 
 
 def star_totals(star: Star) -> DataFrame:
+    """The four measures over the whole fact."""
     return measures(star.fact).select("revenue", "orders", "avg_order_value", "quantity")
 
 
@@ -47,11 +51,13 @@ def revenue_by_country(star: Star) -> DataFrame:
 
 
 def revenue_by_currency(star: Star) -> DataFrame:
+    """The four measures per currency as sent."""
     return measures(star.fact, by=("currency",)).select(
         "currency", "revenue", "orders", "avg_order_value", "quantity")
 
 
 def measures_by_country_category(star: Star) -> DataFrame:
+    """The four measures per (customer country, product category)."""
     f = fact_with_product(fact_with_customer(star.fact, star.dim_customer), star.dim_product)
     return measures(f, by=("country", "category")).select(
         "country", "category", "revenue", "orders", "avg_order_value", "quantity")
@@ -70,11 +76,13 @@ def measures_by_customer(star: Star) -> DataFrame:
 
 
 def daily_revenue_trend(star: Star) -> DataFrame:
+    """Revenue, orders and quantity per UTC day of order_ts."""
     return (star.fact.groupBy(utc_day(F.col("order_ts")).alias("day"))
             .agg(revenue(), orders(), quantity()))
 
 
 def hourly_revenue_by_country(star: Star) -> DataFrame:
+    """Revenue and orders per UTC hour and customer country."""
     f = fact_with_customer(star.fact, star.dim_customer)
     return (f.groupBy(F.date_trunc("hour", F.col("order_ts")).cast("timestamp_ntz")
                       .alias("hour"), "country")
@@ -104,6 +112,7 @@ def category_share(star: Star) -> DataFrame:
 
 
 def daily_revenue_by_category(star: Star) -> DataFrame:
+    """Revenue per (day, category) and its share of the day's revenue."""
     f = fact_with_product(star.fact, star.dim_product)
     per = f.groupBy(utc_day(F.col("order_ts")).alias("day"), "category").agg(revenue())
     return _shares(per, ("day",), "share_of_day").select(
@@ -111,6 +120,7 @@ def daily_revenue_by_category(star: Star) -> DataFrame:
 
 
 def category_share_by_country(star: Star) -> DataFrame:
+    """Revenue per (country, category) and its share of the country's revenue."""
     f = fact_with_product(fact_with_customer(star.fact, star.dim_customer), star.dim_product)
     per = f.groupBy("country", "category").agg(revenue())
     return _shares(per, ("country",), "share").select("country", "category", "revenue", "share")
@@ -174,23 +184,28 @@ def top_products_report(star: Star, k: int = 10) -> DataFrame:
 
 
 def top_products_by_country(star: Star, k: int = 10) -> DataFrame:
+    """Top ``k`` product ids by revenue within each customer country."""
     f = fact_with_customer(star.fact.where(F.col("product_id").isNotNull()), star.dim_customer)
     per = f.groupBy("country", "product_id").agg(revenue())
     return _top_per_group(per, "country", k).select("country", "rank", "product_id", "revenue")
 
 
 def top_products_by_category(star: Star, k: int = 10) -> DataFrame:
+    """Top ``k`` product ids by revenue within each category, with names."""
     f = fact_with_product(star.fact.where(F.col("product_id").isNotNull()), star.dim_product)
-    per = f.groupBy("category", "product_id").agg(revenue(), F.first("product_name").alias("product_name"))
+    per = f.groupBy("category", "product_id").agg(
+        revenue(), F.first("product_name").alias("product_name"))
     return _top_per_group(per, "category", k).select(
         "category", "rank", "product_id", "product_name", "revenue")
 
 
 def customers_per_country(star: Star) -> DataFrame:
+    """Rows of the customer dimension per country."""
     return star.dim_customer.groupBy("country").agg(F.count(F.lit(1)).alias("customers"))
 
 
 def daily_new_customers(star: Star) -> DataFrame:
+    """Customers per day of their first fact line."""
     first = (star.fact.where(F.col("customer_id").isNotNull())
              .groupBy("customer_id").agg(F.min("order_ts").alias("_first")))
     return first.groupBy(utc_day(F.col("_first")).alias("day")).agg(
@@ -198,6 +213,7 @@ def daily_new_customers(star: Star) -> DataFrame:
 
 
 def daily_unique_customers(star: Star) -> DataFrame:
+    """Distinct customers and orders per day among lines with a customer."""
     return (star.fact.where(F.col("customer_id").isNotNull())
             .groupBy(utc_day(F.col("order_ts")).alias("day"))
             .agg(F.count_distinct("customer_id").alias("customers"),

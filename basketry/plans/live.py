@@ -23,6 +23,7 @@ def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and order count for every UTC minute holding an accepted order."""
     return M.revenue_per_minute(_accepted(spark, folder))
 
 
@@ -35,12 +36,17 @@ def revenue_minute_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five product names with most revenue over accepted orders, as the dashboard
+    ranks them.
+    """
     return M.top_products(_accepted(spark, folder))
 
 
 def product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, quantity, lines and distinct product ids for every product name sold."""
     return M.product_sales(_accepted(spark, folder))
 
 
 def order_summary_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard summary per currency, since currencies are never converted."""
     return M.order_summary_by_currency(_accepted(spark, folder))

@@ -76,99 +76,129 @@ def load_star_increment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension: each customer's country from their latest order line."""
     return _star(spark, folder).dim_customer
 
 
 def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension: each product's name and category from its latest order line."""
     return _star(spark, folder).dim_product
 
 
 def star_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, distinct orders, average order value and quantity over the whole fact."""
     return R.star_totals(_star(spark, folder))
 
 
 def enriched_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact line with its customer's current country and its product's current name
+    and category.
+    """
     return ST.enriched_order_lines(_star(spark, folder))
 
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders and quantity by the customer's current country."""
     return R.revenue_by_country(_star(spark, folder))
 
 
 def top_products_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with most revenue, keyed by id, with current name and category."""
     return R.top_products_report(_star(spark, folder))
 
 
 def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders and quantity per UTC day with sales."""
     return R.daily_revenue_trend(_star(spark, folder))
 
 
 def category_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product category's share of total revenue."""
     return R.category_share(_star(spark, folder))
 
 
 def measures_by_country_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The four measures on a customer country by product category matrix."""
     return R.measures_by_country_category(_star(spark, folder))
 
 
 def measures_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-customer revenue, orders, average order value, quantity and first and last order
+    time.
+    """
     return R.measures_by_customer(_star(spark, folder))
 
 
 def hourly_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and orders per UTC hour and customer country."""
     return R.hourly_revenue_by_country(_star(spark, folder))
 
 
 def daily_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue per category with its share of the day."""
     return R.daily_revenue_by_category(_star(spark, folder))
 
 
 def rolling_7day_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue and its trailing seven-day total over every day of the fact's span."""
     return R.rolling_7day_revenue(_star(spark, folder))
 
 
 def cumulative_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue to date for each day with sales."""
     return R.cumulative_daily_revenue(_star(spark, folder))
 
 
 def top_products_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-selling products within each customer country."""
     return R.top_products_by_country(_star(spark, folder))
 
 
 def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-selling products within each category."""
     return R.top_products_by_category(_star(spark, folder))
 
 
 def category_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """How each customer country's revenue splits across categories."""
     return R.category_share_by_country(_star(spark, folder))
 
 
 def revenue_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """The four measures per currency, the grouping in which sums are meaningful."""
     return R.revenue_by_currency(_star(spark, folder))
 
 
 def customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers the customer dimension places in each country."""
     return R.customers_per_country(_star(spark, folder))
 
 
 def daily_new_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose first order line falls on each day."""
     return R.daily_new_customers(_star(spark, folder))
 
 
 def daily_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct customers and orders per day."""
     return R.daily_unique_customers(_star(spark, folder))
 
 
 def customer_country_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose lines name several countries (trimmed, case-folded), with the one
+    kept.
+    """
     star = _star(spark, folder)
     return Q.customer_country_conflicts(star.lines, star.dim_customer)
 
 
 def product_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Product ids sold under more than one name or category."""
     return Q.product_attribute_conflicts(_star(spark, folder).lines)
 
 
 def product_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Product names shared by several product ids, which the dashboard merges."""
     star = _star(spark, folder)
     lines = star.lines.select("product_id", "product_name",
                               to_decimal(F.col("line_total")).alias("line_total"))
@@ -176,5 +206,6 @@ def product_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lake_null_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Row, null and NaN counts for every lake column."""
     ensure_utc(spark)
     return Q.lake_null_audit(read_lake(spark, folder))

@@ -16,14 +16,17 @@ def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 
 def lookup_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored orders whose business id a support lookup names exactly."""
     return S.lookup_orders(*_tables(spark, folder, "store_orders", "order_requests"))
 
 
 def lookup_orders_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """All stored orders of the customers that support lookups name."""
     return S.lookup_orders_by_customer(*_tables(spark, folder, "store_orders", "order_requests"))
 
 
 def orders_with_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored order nested with its items, ascending by item id; empty orders kept."""
     return S.orders_with_items(*_tables(spark, folder, "store_orders", "store_order_items"))
 
 
@@ -41,14 +44,17 @@ def cascade_delete_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Violation counts of the store's not-null, unique and foreign-key rules."""
     return S.check_constraints(*_tables(spark, folder, "store_orders", "store_order_items"))
 
 
 def stored_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored orders whose total differs from the sum of their items."""
     return S.stored_total_mismatches(*_tables(spark, folder, "store_orders", "store_order_items"))
 
 
 def empty_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored orders without items, which the lake and the star schema never see."""
     return S.empty_orders(*_tables(spark, folder, "store_orders", "store_order_items"))
 
 

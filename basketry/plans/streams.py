@@ -29,12 +29,16 @@ def _setup(spark: SparkSession, folder: str, job: str):
 
 
 def stream_orders_to_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """The lake job: stream records to priced lines appended to a day-partitioned lake."""
     raw, root = _setup(spark, folder, "stream_orders_to_lake")
     run_to_end(J.stream_orders_to_lake(raw, root + "/lake", root + "/checkpoint"))
     return spark.read.parquet(root + "/lake").select(*LAKE_COLUMNS)
 
 
 def stream_validate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The ingest gate: valid orders to one folder, rejected records with reasons to a
+    quarantine; returns the quarantine.
+    """
     raw, root = _setup(spark, folder, "stream_validate_orders")
     for q in J.stream_validate_orders(raw, root + "/orders", root + "/quarantine",
                                       root + "/checkpoint"):
@@ -44,6 +48,7 @@ def stream_validate_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedupe_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid orders with repeated order ids removed, seen ids kept in checkpointed state."""
     raw, root = _setup(spark, folder, "stream_dedupe_orders")
     run_to_end(J.stream_dedupe_orders(raw, root + "/orders", root + "/checkpoint"))
     return spark.read.parquet(root + "/orders").select(*ORDER_OUT)
@@ -58,6 +63,7 @@ def stream_dedupe_within_horizon(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Running exact count of distinct customers of valid records."""
     raw, root = _setup(spark, folder, "stream_unique_customers")
     run_to_end(J.stream_unique_customers(raw, root + "/result", root + "/checkpoint"))
     ids = batch_ids(spark, root + "/result")
@@ -80,10 +86,12 @@ def _dashboard(spark: SparkSession, folder: str, job: str) -> J.LiveDashboard:
 
 
 def stream_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The live dashboard kept over the stream; returns the latest snapshot."""
     return _dashboard(spark, folder, "stream_dashboard").latest_snapshot()
 
 
 def stream_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Running order count, revenue and average order value over accepted orders."""
     s = _dashboard(spark, folder, "stream_summary").table("summary")
     revenue = F.col("revenue").cast("double")
     return s.select(F.col("orders").cast("long").alias("orders"), revenue.alias("revenue"),
@@ -92,6 +100,7 @@ def stream_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_minute_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-minute revenue kept over the stream; returns the ten latest active minutes."""
     m = _dashboard(spark, folder, "stream_minute_revenue").table("minutes")
     return (m.orderBy(F.desc("minute_start")).limit(10)
             .select(minute_label(F.col("minute_start")).alias("bucket"), "minute_start",
@@ -100,6 +109,7 @@ def stream_minute_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Running per-name revenue and quantity; returns the current top five."""
     p = _dashboard(spark, folder, "stream_top_products").table("products")
     top = p.orderBy(F.desc("revenue"), "first_seen").limit(5)
     rank = F.row_number().over(Window.orderBy(F.desc("revenue"), "first_seen"))
@@ -109,6 +119,9 @@ def stream_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_aggregates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-minute order metrics published as keyed records; returns the last record per
+    minute.
+    """
     raw, root = _setup(spark, folder, "publish_aggregates")
     pub = J.MinutePublisher(spark, root + "/live", root + "/topic")
     run_to_end(pub.start(raw, root + "/checkpoint"))
@@ -118,6 +131,7 @@ def publish_aggregates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_live_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The live order path as a stream: returns the orders it stored."""
     raw, root = _setup(spark, folder, "stream_live_orders")
     stored = read_table(spark, folder, "store_orders")
     items = read_table(spark, folder, "store_order_items")

@@ -18,6 +18,7 @@ from basketry.schemas import LAKE_COLUMNS, LAKE_LINE
 
 
 def with_order_date(lines: DataFrame) -> DataFrame:
+    """Add ``order_date``, the UTC day of ``order_ts``."""
     return lines.withColumn("order_date", utc_day(F.col("order_ts")))
 
 

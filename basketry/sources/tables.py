@@ -11,6 +11,7 @@ TABLES = ("order_events", "order_lake", "store_orders", "store_order_items",
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

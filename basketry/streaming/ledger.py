@@ -27,6 +27,7 @@ CONTRIBUTION = ("order_id", "customer_id", "country", "currency", "total_amount"
 
 
 class FirstWinsLedger:
+    """Per-batch winners and signed deltas under one folder."""
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.winners = f"{root}/winners"
