@@ -177,3 +177,85 @@ SELECT c.column_name, t.n AS rows, c.nulls, c.nans FROM (
                     count(*) FILTER (WHERE isnan(line_total)) FROM order_lake
    UNION ALL SELECT 'order_ts', count(*) FILTER (WHERE order_ts IS NULL), 0 FROM order_lake) c
 """
+
+ENRICHED = """
+, enriched AS (
+  SELECT f.*, c.country AS customer_country, p.product_name AS dim_product_name,
+         p.category AS dim_category
+  FROM fact f
+  LEFT JOIN dim_customer c ON f.customer_id = c.customer_id
+  LEFT JOIN dim_product p ON f.product_id = p.product_id)
+"""
+
+LOAD_STAR_SCHEMA = FACT + """
+SELECT order_id, customer_id, product_id, currency, unit_price, quantity, line_total, order_ts
+FROM fact
+"""
+
+ENRICHED_ORDER_LINES = FACT + ENRICHED + """
+SELECT order_id, customer_id, product_id, currency, unit_price, quantity, line_total,
+       order_ts, customer_country, dim_product_name AS product_name, dim_category AS category
+FROM enriched
+"""
+
+HOURLY_REVENUE_BY_COUNTRY = FACT + ENRICHED + """
+SELECT date_trunc('hour', order_ts) AS hour, customer_country AS country,
+       sum(line_total) AS revenue, count(DISTINCT order_id) AS orders
+FROM enriched GROUP BY 1, 2
+"""
+
+MEASURES_BY_COUNTRY_CATEGORY = FACT + ENRICHED + """
+SELECT customer_country AS country, dim_category AS category, sum(line_total) AS revenue,
+       count(DISTINCT order_id) AS orders,
+       CAST(sum(line_total) AS DOUBLE) / nullif(count(DISTINCT order_id), 0) AS avg_order_value,
+       sum(quantity) AS quantity
+FROM enriched GROUP BY 1, 2
+"""
+
+DAILY_REVENUE_BY_CATEGORY = FACT + ENRICHED + """
+SELECT day, category, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY day) <> 0
+            THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY day) AS DOUBLE)
+       END AS share_of_day
+FROM (SELECT CAST(order_ts AS DATE) AS day, dim_category AS category,
+             sum(line_total) AS revenue
+      FROM enriched GROUP BY 1, 2)
+"""
+
+CATEGORY_SHARE_BY_COUNTRY = FACT + ENRICHED + """
+SELECT country, category, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY country) <> 0
+            THEN CAST(revenue AS DOUBLE)
+                 / CAST(sum(revenue) OVER (PARTITION BY country) AS DOUBLE)
+       END AS share
+FROM (SELECT customer_country AS country, dim_category AS category,
+             sum(line_total) AS revenue
+      FROM enriched GROUP BY 1, 2)
+"""
+
+TOP_PRODUCTS_BY_COUNTRY = FACT + ENRICHED + """
+SELECT country, rank, product_id, revenue FROM (
+  SELECT country, product_id, revenue,
+         CAST(row_number() OVER (PARTITION BY country ORDER BY revenue DESC, product_id)
+              AS INTEGER) AS rank
+  FROM (SELECT customer_country AS country, product_id, sum(line_total) AS revenue
+        FROM enriched WHERE product_id IS NOT NULL GROUP BY 1, 2)
+  WHERE revenue IS NOT NULL)
+WHERE rank <= 10
+"""
+
+TOP_PRODUCTS_BY_CATEGORY = FACT + ENRICHED + """
+SELECT category, rank, product_id, product_name, revenue FROM (
+  SELECT category, product_id, product_name, revenue,
+         CAST(row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id)
+              AS INTEGER) AS rank
+  FROM (SELECT dim_category AS category, product_id, any_value(dim_product_name) AS product_name,
+               sum(line_total) AS revenue
+        FROM enriched WHERE product_id IS NOT NULL GROUP BY 1, 2)
+  WHERE revenue IS NOT NULL)
+WHERE rank <= 10
+"""
+
+PARTITION_LAKE_BY_DAY = """
+SELECT *, CAST(timezone('UTC', order_ts) AS DATE) AS order_date FROM order_lake
+"""

@@ -35,6 +35,21 @@ PAIRS = {
     "customer_country_conflicts": (warehouse_sql.CUSTOMER_COUNTRY_CONFLICTS,
                                    star.customer_country_conflicts),
     "lake_null_audit": (warehouse_sql.LAKE_NULL_AUDIT, star.lake_null_audit),
+    "load_star_schema": (warehouse_sql.LOAD_STAR_SCHEMA, star.load_star_schema),
+    "enriched_order_lines": (warehouse_sql.ENRICHED_ORDER_LINES, star.enriched_order_lines),
+    "hourly_revenue_by_country": (warehouse_sql.HOURLY_REVENUE_BY_COUNTRY,
+                                  star.hourly_revenue_by_country),
+    "measures_by_country_category": (warehouse_sql.MEASURES_BY_COUNTRY_CATEGORY,
+                                     star.measures_by_country_category),
+    "daily_revenue_by_category": (warehouse_sql.DAILY_REVENUE_BY_CATEGORY,
+                                  star.daily_revenue_by_category),
+    "category_share_by_country": (warehouse_sql.CATEGORY_SHARE_BY_COUNTRY,
+                                  star.category_share_by_country),
+    "top_products_by_country": (warehouse_sql.TOP_PRODUCTS_BY_COUNTRY,
+                                star.top_products_by_country),
+    "top_products_by_category": (warehouse_sql.TOP_PRODUCTS_BY_CATEGORY,
+                                 star.top_products_by_category),
+    "partition_lake_by_day": (warehouse_sql.PARTITION_LAKE_BY_DAY, star.partition_lake_by_day),
     "lookup_orders": (store_sql.LOOKUP_ORDERS, store.lookup_orders),
     "lookup_orders_by_customer": (store_sql.LOOKUP_ORDERS_BY_CUSTOMER,
                                   store.lookup_orders_by_customer),
