@@ -9,7 +9,7 @@ import math
 import duckdb
 import pytest
 
-from basketry.plans import star, store, store_sql, warehouse_sql
+from basketry.plans import quality, quality_sql, star, store, store_sql, warehouse_sql
 from conftest import data_dir
 
 PAIRS = {
@@ -50,6 +50,7 @@ PAIRS = {
     "top_products_by_category": (warehouse_sql.TOP_PRODUCTS_BY_CATEGORY,
                                  star.top_products_by_category),
     "partition_lake_by_day": (warehouse_sql.PARTITION_LAKE_BY_DAY, star.partition_lake_by_day),
+    "out_of_order_events": (quality_sql.OUT_OF_ORDER_EVENTS, quality.out_of_order_events),
     "lookup_orders": (store_sql.LOOKUP_ORDERS, store.lookup_orders),
     "lookup_orders_by_customer": (store_sql.LOOKUP_ORDERS_BY_CUSTOMER,
                                   store.lookup_orders_by_customer),
@@ -60,7 +61,7 @@ PAIRS = {
     "check_constraints": (store_sql.CHECK_CONSTRAINTS, store.check_constraints),
 }
 
-TABLES = ("order_lake", "store_orders", "store_order_items", "order_requests")
+TABLES = ("order_lake", "store_orders", "store_order_items", "order_requests", "order_events")
 
 
 def _norm(v):
