@@ -9,7 +9,8 @@ import math
 import duckdb
 import pytest
 
-from basketry.plans import quality, quality_sql, star, store, store_sql, warehouse_sql
+from basketry.plans import (ingest, ingest_sql, live, quality, quality_sql, star, store,
+                            store_sql, streams, warehouse_sql)
 from conftest import data_dir
 
 PAIRS = {
@@ -51,6 +52,23 @@ PAIRS = {
                                  star.top_products_by_category),
     "partition_lake_by_day": (warehouse_sql.PARTITION_LAKE_BY_DAY, star.partition_lake_by_day),
     "out_of_order_events": (quality_sql.OUT_OF_ORDER_EVENTS, quality.out_of_order_events),
+    "validate_orders": (ingest_sql.VALIDATE_ORDERS, ingest.validate_orders),
+    "rejected_events_per_day": (ingest_sql.REJECTED_EVENTS_PER_DAY,
+                                quality.rejected_events_per_day),
+    "order_totals": (ingest_sql.ORDER_TOTALS, ingest.order_totals),
+    "dedupe_orders": (ingest_sql.DEDUPE_ORDERS, ingest.dedupe_orders),
+    "duplicate_order_ids": (ingest_sql.DUPLICATE_ORDER_IDS, quality.duplicate_order_ids),
+    "revenue_per_minute": (ingest_sql.REVENUE_PER_MINUTE, live.revenue_per_minute),
+    "product_sales": (ingest_sql.PRODUCT_SALES, live.product_sales),
+    "top_products": (ingest_sql.TOP_PRODUCTS, live.top_products),
+    "order_summary_by_currency": (ingest_sql.ORDER_SUMMARY_BY_CURRENCY,
+                                  live.order_summary_by_currency),
+    "revenue_minute_runs": (ingest_sql.REVENUE_MINUTE_RUNS, live.revenue_minute_runs),
+    "stream_summary": (ingest_sql.STREAM_SUMMARY, streams.stream_summary),
+    "stream_unique_customers": (ingest_sql.STREAM_UNIQUE_CUSTOMERS,
+                                streams.stream_unique_customers),
+    "stream_minute_revenue": (ingest_sql.STREAM_MINUTE_REVENUE, streams.stream_minute_revenue),
+    "stream_top_products": (ingest_sql.STREAM_TOP_PRODUCTS, streams.stream_top_products),
     "lookup_orders": (store_sql.LOOKUP_ORDERS, store.lookup_orders),
     "lookup_orders_by_customer": (store_sql.LOOKUP_ORDERS_BY_CUSTOMER,
                                   store.lookup_orders_by_customer),
