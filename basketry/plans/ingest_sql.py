@@ -221,3 +221,13 @@ ORDER BY minute_start DESC LIMIT 10
 """
 
 STREAM_TOP_PRODUCTS = TOP_PRODUCTS
+
+STORE_STREAM_RECONCILIATION = CHECKED + """
+SELECT a.order_id, s.id AS store_id, s.total_amount AS store_total, a.total_amount AS stream_total,
+       CAST(abs(CAST(s.total_amount AS DECIMAL(38,10)) - CAST(a.total_amount AS DECIMAL(38,10)))
+            AS DOUBLE) AS difference,
+       s.customer_id = a.customer_id AS same_customer,
+       CASE WHEN abs(CAST(s.total_amount AS DECIMAL(38,10)) - CAST(a.total_amount AS DECIMAL(38,10)))
+                 > 0.005 THEN 'mismatch' ELSE 'match' END AS status
+FROM accepted a JOIN store_orders s ON a.order_id = s.order_id
+"""

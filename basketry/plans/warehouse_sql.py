@@ -259,3 +259,9 @@ WHERE rank <= 10
 PARTITION_LAKE_BY_DAY = """
 SELECT *, CAST(timezone('UTC', order_ts) AS DATE) AS order_date FROM order_lake
 """
+
+LOAD_STAR_INCREMENT = FACT + """
+SELECT order_id, customer_id, product_id, currency, unit_price, quantity, line_total, order_ts,
+       CAST(order_ts AS DATE) AS order_date
+FROM fact
+"""
