@@ -80,7 +80,7 @@ class StarLoader:
             F.max(F.struct("order_ts", "product_name", "category")).alias("w")).select(
             "product_id", "w.product_name", "w.category", "w.order_ts")
         self.loads += 1
-        versions.commit(self.spark, self.dims_root, f"snapshot-{self.loads:08d}",
+        versions.commit(self.spark, self.dims_root, versions.commit_name(self.loads, "snapshot"),
                         {"dim_customer": new_c, "dim_product": new_p})
 
     def dim_customer(self) -> DataFrame:

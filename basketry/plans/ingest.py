@@ -96,7 +96,7 @@ def store_live_orders(spark: SparkSession, folder: str) -> DataFrame:
     staged = spark.read.parquet(root + "/staged")
     headers, new_items = S.split_store_rows(staged)
     new_items = S.assign_item_ids(new_items, S.max_store_id(items))
-    store_sink.commit(spark, root + "/store", "batch-00000001",
+    store_sink.commit(spark, root + "/store", store_sink.commit_name(1, "batch"),
                       {"store_orders": headers, "store_order_items": new_items})
     V.rejected_records(raw).write.mode("overwrite").parquet(root + "/rejected")
     (O.dedupe_orders(raw, stored).where(F.col("status") == "duplicate")

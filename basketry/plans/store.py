@@ -37,7 +37,7 @@ def cascade_delete_orders(spark: SparkSession, folder: str) -> DataFrame:
                                       "order_requests")
     headers, kept = S.cascade_delete(orders, items, requests)
     root = run_folder(spark, "cascade_delete_orders") + "/store"
-    store_sink.commit(spark, root, "snapshot-00000001",
+    store_sink.commit(spark, root, store_sink.commit_name(1, "snapshot"),
                       {"store_orders": headers, "store_order_items": kept})
     return S.surviving_rows(store_sink.read_current(spark, root, "store_orders"),
                             store_sink.read_current(spark, root, "store_order_items"))

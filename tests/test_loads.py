@@ -97,3 +97,16 @@ def test_store_stream_reconciliation(spark, odd):
         assert r.stream_total == pytest.approx(total, rel=1e-12, abs=1e-9)
         assert r.status == ("mismatch" if abs(stored[oid].total_amount - total) > 0.005 + 1e-9
                             else "match")
+
+
+def test_store_versions_read_in_sequence(spark, tmp_path):
+    from basketry.sources import store as versions
+
+    root = str(tmp_path / "store")
+    one = spark.createDataFrame([(1,)], "id long")
+    two = spark.createDataFrame([(2,)], "id long")
+    three = spark.createDataFrame([(3,)], "id long")
+    versions.commit(spark, root, versions.commit_name(1, "batch"), {"t": one})
+    versions.commit(spark, root, versions.commit_name(2, "snapshot"), {"t": two})
+    versions.commit(spark, root, versions.commit_name(3, "batch"), {"t": three})
+    assert sorted(r.id for r in versions.read_current(spark, root, "t").collect()) == [2, 3]
