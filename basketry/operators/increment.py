@@ -7,9 +7,9 @@ Each load covers a half-open window of whole UTC days:
   earlier day, so an order first delivered on an earlier day stays out of
   later ones.  Only the window's ``order_date`` partitions are overwritten.
 * dimensions: the window's candidates are merged with the current ones by
-  ``max_by`` over the winning line's ``order_ts``, so a newer order wins
-  and a backfill never replaces newer attributes.  The dimension state keeps
-  that ``order_ts`` and is written as a new committed version.
+  the greatest ``(order_ts, attributes)``, so a newer order wins and a
+  backfill never replaces newer attributes.  The dimension state keeps that
+  ``order_ts`` and is written as a new committed version.
 
 Loading the same window twice gives the same tables: the fact days are
 replaced, and the dimension merge is idempotent.
@@ -64,27 +64,39 @@ class StarLoader:
         self._merge_dimensions(lines)
 
     def _merge_dimensions(self, lines: DataFrame) -> None:
+        """Merge the window's candidates into the dimension state.
+
+        Both dimensions live in one table keyed by (``kind``, ``key``) with up
+        to two attributes, so a load merges them in one aggregation and one
+        write.  The winner is the greatest (order_ts, attributes): the newest
+        line, ties broken as in the full build.
+        """
         cust = (lines.where(F.col("customer_id").isNotNull())
-                .select("customer_id", "country", "order_ts"))
+                .select(F.lit("customer").alias("kind"), F.col("customer_id").alias("key"),
+                        F.col("country").alias("a"), F.lit(None).cast("string").alias("b"),
+                        "order_ts"))
         prod = (lines.where(F.col("product_id").isNotNull())
-                .select("product_id", "product_name", "category", "order_ts"))
-        old_c, old_p = self.dimension("dim_customer"), self.dimension("dim_product")
-        if old_c is not None:
-            cust = cust.unionByName(old_c)
-        if old_p is not None:
-            prod = prod.unionByName(old_p)
-        new_c = cust.groupBy("customer_id").agg(
-            F.max(F.struct("order_ts", "country")).alias("w")).select(
-            "customer_id", "w.country", "w.order_ts")
-        new_p = prod.groupBy("product_id").agg(
-            F.max(F.struct("order_ts", "product_name", "category")).alias("w")).select(
-            "product_id", "w.product_name", "w.category", "w.order_ts")
+                .select(F.lit("product").alias("kind"), F.col("product_id").alias("key"),
+                        F.col("product_name").alias("a"), F.col("category").alias("b"),
+                        "order_ts"))
+        rows = cust.unionByName(prod)
+        old = self.dimension("dimensions")
+        if old is not None:
+            rows = rows.unionByName(old)
+        merged = rows.groupBy("kind", "key").agg(
+            F.max(F.struct("order_ts", "a", "b")).alias("w")).select(
+            "kind", "key", "w.a", "w.b", "w.order_ts")
         self.loads += 1
         versions.commit(self.spark, self.dims_root, versions.commit_name(self.loads, "snapshot"),
-                        {"dim_customer": new_c, "dim_product": new_p})
+                        {"dimensions": merged})
 
     def dim_customer(self) -> DataFrame:
-        return self.dimension("dim_customer").select("customer_id", "country")
+        d = self.dimension("dimensions")
+        return d.where(F.col("kind") == "customer").select(
+            F.col("key").alias("customer_id"), F.col("a").alias("country"))
 
     def dim_product(self) -> DataFrame:
-        return self.dimension("dim_product").select("product_id", "product_name", "category")
+        d = self.dimension("dimensions")
+        return d.where(F.col("kind") == "product").select(
+            F.col("key").alias("product_id"), F.col("a").alias("product_name"),
+            F.col("b").alias("category"))

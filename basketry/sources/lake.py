@@ -51,11 +51,22 @@ def scan_lake(spark: SparkSession, path: str, start: dt.datetime | None = None,
               end: dt.datetime | None = None) -> DataFrame:
     """Lines with ``start <= order_ts < end`` from a day-partitioned lake.
 
-    The ``order_date`` bounds prune partitions; the ``order_ts`` bounds are
-    pushed to the Parquet reader.
+    With both bounds only the window's day folders are listed and read
+    (``basePath`` keeps ``order_date`` as a column); the ``order_ts`` bounds
+    are pushed to the Parquet reader.  Open bounds fall back to partition
+    pruning on ``order_date``.
     """
     schema = T.StructType(LAKE_LINE.fields + [T.StructField("order_date", T.DateType())])
-    df = spark.read.schema(schema).parquet(path)
+    if start is not None and end is not None:
+        days = [start.date() + dt.timedelta(days=i)
+                for i in range((end.date() - start.date()).days + 1)]
+        folders = [f"{path}/order_date={d.isoformat()}" for d in days]
+        folders = [f for f in folders if _exists(spark, f)]
+        if not folders:
+            return spark.createDataFrame([], schema).select(*LAKE_COLUMNS, "order_date")
+        df = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    else:
+        df = spark.read.schema(schema).parquet(path)
     if start is not None:
         df = df.where((F.col("order_date") >= F.lit(start.date()))
                       & (F.col("order_ts") >= F.lit(start)))
@@ -63,3 +74,9 @@ def scan_lake(spark: SparkSession, path: str, start: dt.datetime | None = None,
         df = df.where((F.col("order_date") <= F.lit(end.date()))
                       & (F.col("order_ts") < F.lit(end)))
     return df.select(*LAKE_COLUMNS, "order_date")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -110,3 +110,29 @@ def test_store_versions_read_in_sequence(spark, tmp_path):
     versions.commit(spark, root, versions.commit_name(2, "snapshot"), {"t": two})
     versions.commit(spark, root, versions.commit_name(3, "batch"), {"t": three})
     assert sorted(r.id for r in versions.read_current(spark, root, "t").collect()) == [2, 3]
+
+
+def test_incremental_dimensions_equal_full_build(spark, odd):
+    import datetime as dt
+
+    from basketry.operators.increment import StarLoader
+    from basketry.operators.star import Star
+    from basketry.session import run_folder
+    from basketry.sources import lake as lake_io
+
+    root = run_folder(spark, "test_increment_dims")
+    lake_io.write_lake(read_lake(spark, odd), root + "/lake")
+    days = sorted({r.order_date for r in spark.read.parquet(root + "/lake")
+                   .select("order_date").distinct().collect()})
+    loader = StarLoader(spark, root + "/star")
+    # Ascending, then the oldest day again: a backfill that must not replace
+    # newer attributes.
+    for day in days + days[:1]:
+        start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
+        end = start + dt.timedelta(days=1)
+        loader.load(lake_io.scan_lake(spark, root + "/lake", start, end), start.date(), end.date())
+    full = Star(read_lake(spark, odd))
+    assert loader.dim_customer().exceptAll(full.dim_customer).count() == 0
+    assert full.dim_customer.exceptAll(loader.dim_customer()).count() == 0
+    assert loader.dim_product().exceptAll(full.dim_product).count() == 0
+    assert full.dim_product.exceptAll(loader.dim_product()).count() == 0
