@@ -13,6 +13,11 @@ Each load covers a half-open window of whole UTC days:
 
 Loading the same window twice gives the same tables: the fact days are
 replaced, and the dimension merge is idempotent.
+
+Finding order ids held on earlier days reads the fact's ``order_id`` column
+for all earlier days.  ``lookback`` (days) bounds that read to the days just
+before the window (partition pruning), for deployments where a resend never
+comes later than that.
 """
 
 from __future__ import annotations
@@ -31,8 +36,9 @@ from basketry.sources import store as versions
 class StarLoader:
     """Keeps a fact folder and versioned dimensions under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, lookback: int | None = None):
         self.spark = spark
+        self.lookback = lookback
         self.root = root
         self.fact_path = f"{root}/fact_order_item"
         self.dims_root = f"{root}/dimensions"
@@ -54,8 +60,11 @@ class StarLoader:
         """Load the lake rows of [start, end) (already filtered to it)."""
         lines = fact_lines(window_lake)
         if self._fact_exists():
-            earlier = (self.fact().where(F.col("order_date") < F.lit(start))
-                       .where(F.col("order_id").isNotNull()).select("order_id"))
+            earlier = self.fact().where(F.col("order_date") < F.lit(start))
+            if self.lookback is not None:
+                since = start - dt.timedelta(days=self.lookback)
+                earlier = earlier.where(F.col("order_date") >= F.lit(since))
+            earlier = earlier.where(F.col("order_id").isNotNull()).select("order_id")
             lines = lines.join(earlier, "order_id", "left_anti")
         lines = lines.checkpoint()
         (to_fact(lines).withColumn("order_date", utc_day(F.col("order_ts")))
