@@ -88,6 +88,12 @@ def order_items(accepted: DataFrame) -> DataFrame:
         "order_id", "created_at", "partition", "offset", "pos", "item.*")
 
 
+def basket_size_distribution(accepted: DataFrame) -> DataFrame:
+    """Accepted orders and their revenue per item count (0 for empty orders)."""
+    return accepted.groupBy("item_count").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
+
+
 def product_sales(accepted: DataFrame) -> DataFrame:
     """Revenue, quantity, line count and distinct ids per product name."""
     return order_items(accepted).groupBy("product_name").agg(

@@ -33,6 +33,17 @@ def rejected_events_per_day(raw: DataFrame) -> DataFrame:
         F.count_if(~F.col("valid_strict")).alias("rejected_strict"))
 
 
+def rejection_reasons(raw: DataFrame) -> DataFrame:
+    """Distinct records failing each rule per UTC day (strict policy, so an
+    absent currency is listed too); a record counts once per rule it breaks."""
+    checked = (check_records(raw, "partition", "offset", "timestamp", "value")
+               .select("partition", "offset", "timestamp", "reasons")
+               .distinct())
+    return (checked.select(utc_day(F.col("timestamp")).alias("day"),
+                           F.explode("reasons").alias("reason"))
+            .groupBy("day", "reason").agg(F.count(F.lit(1)).alias("records")))
+
+
 def duplicate_order_ids(raw: DataFrame, store_orders: DataFrame) -> DataFrame:
     """Order ids held by two or more valid records, with how many distinct
     payloads they carried and whether the store knows them.

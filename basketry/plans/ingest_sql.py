@@ -231,3 +231,15 @@ SELECT a.order_id, s.id AS store_id, s.total_amount AS store_total, a.total_amou
                  > 0.005 THEN 'mismatch' ELSE 'match' END AS status
 FROM accepted a JOIN store_orders s ON a.order_id = s.order_id
 """
+
+REJECTION_REASONS = CHECKED + """
+SELECT day, reason, count(*) AS records FROM (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, unnest(reasons) AS reason
+  FROM flagged)
+GROUP BY day, reason
+"""
+
+BASKET_SIZE_DISTRIBUTION = CHECKED + """
+SELECT item_count, count(*) AS orders, sum(total_amount) AS revenue
+FROM accepted GROUP BY item_count
+"""

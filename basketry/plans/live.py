@@ -50,3 +50,8 @@ def product_sales(spark: SparkSession, folder: str) -> DataFrame:
 def order_summary_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard summary per currency, since currencies are never converted."""
     return M.order_summary_by_currency(_accepted(spark, folder))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted orders and revenue per number of items in the order."""
+    return M.basket_size_distribution(_accepted(spark, folder))

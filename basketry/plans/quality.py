@@ -34,3 +34,9 @@ def unknown_field_report(spark: SparkSession, folder: str) -> DataFrame:
     """Keys producers send that the order schema does not declare, per level, with counts."""
     ensure_utc(spark)
     return Q.unknown_field_report(read_order_events(spark, folder))
+
+
+def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Records failing each validation rule per UTC day."""
+    ensure_utc(spark)
+    return Q.rejection_reasons(read_order_events(spark, folder))

@@ -53,6 +53,9 @@ PAIRS = {
     "partition_lake_by_day": (warehouse_sql.PARTITION_LAKE_BY_DAY, star.partition_lake_by_day),
     "out_of_order_events": (quality_sql.OUT_OF_ORDER_EVENTS, quality.out_of_order_events),
     "validate_orders": (ingest_sql.VALIDATE_ORDERS, ingest.validate_orders),
+    "rejection_reasons": (ingest_sql.REJECTION_REASONS, quality.rejection_reasons),
+    "basket_size_distribution": (ingest_sql.BASKET_SIZE_DISTRIBUTION,
+                                 live.basket_size_distribution),
     "store_stream_reconciliation": (ingest_sql.STORE_STREAM_RECONCILIATION,
                                     store.store_stream_reconciliation),
     "rejected_events_per_day": (ingest_sql.REJECTED_EVENTS_PER_DAY,
