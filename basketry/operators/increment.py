@@ -31,6 +31,7 @@ from basketry.functions.timefmt import utc_day
 from basketry.operators.star import fact_lines, to_fact
 from basketry.schemas import FACT_COLUMNS
 from basketry.sources import store as versions
+from basketry.sources.fs import path_exists
 
 
 class StarLoader:
@@ -44,12 +45,6 @@ class StarLoader:
         self.dims_root = f"{root}/dimensions"
         self.loads = 0
 
-    def _fact_exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.fact_path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
-
     def fact(self) -> DataFrame:
         return self.spark.read.parquet(self.fact_path).select(*FACT_COLUMNS, "order_date")
 
@@ -59,7 +54,7 @@ class StarLoader:
     def load(self, window_lake: DataFrame, start: dt.date, end: dt.date) -> None:
         """Load the lake rows of [start, end) (already filtered to it)."""
         lines = fact_lines(window_lake)
-        if self._fact_exists():
+        if path_exists(self.spark, self.fact_path):
             earlier = self.fact().where(F.col("order_date") < F.lit(start))
             if self.lookback is not None:
                 since = start - dt.timedelta(days=self.lookback)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.functions.timefmt import utc_day
+from basketry.sources.fs import path_exists
 from basketry.schemas import LAKE_COLUMNS, LAKE_LINE
 
 
@@ -61,7 +62,7 @@ def scan_lake(spark: SparkSession, path: str, start: dt.datetime | None = None,
         days = [start.date() + dt.timedelta(days=i)
                 for i in range((end.date() - start.date()).days + 1)]
         folders = [f"{path}/order_date={d.isoformat()}" for d in days]
-        folders = [f for f in folders if _exists(spark, f)]
+        folders = [f for f in folders if path_exists(spark, f)]
         if not folders:
             return spark.createDataFrame([], schema).select(*LAKE_COLUMNS, "order_date")
         df = spark.read.schema(schema).option("basePath", path).parquet(*folders)
@@ -74,9 +75,3 @@ def scan_lake(spark: SparkSession, path: str, start: dt.datetime | None = None,
         df = df.where((F.col("order_date") <= F.lit(end.date()))
                       & (F.col("order_ts") < F.lit(end)))
     return df.select(*LAKE_COLUMNS, "order_date")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from basketry.sources.fs import filesystem
+
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start ``writer`` with its checkpoint; by default process what is
@@ -20,22 +22,10 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system."""
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
     """Batch ids of the ``batch_id=<n>`` folders under ``path`` that hold a
     completed write."""
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     if not fs.exists(p):
         return []
     out = []

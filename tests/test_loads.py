@@ -136,3 +136,16 @@ def test_incremental_dimensions_equal_full_build(spark, odd):
     assert full.dim_customer.exceptAll(loader.dim_customer()).count() == 0
     assert loader.dim_product().exceptAll(full.dim_product).count() == 0
     assert full.dim_product.exceptAll(loader.dim_product()).count() == 0
+
+
+def test_normalized_orders_rebuild_to_the_same_orders(spark, odd):
+    from basketry.operators import store as S
+
+    stored = S.orders_with_items(spark.read.parquet(odd + "/store_orders.parquet"),
+                                 spark.read.parquet(odd + "/store_order_items.parquet"))
+    headers, items = S.normalize_orders(stored)
+    items = items.join(stored.select(F.col("id").alias("order_id"), F.posexplode("items")
+                                     .alias("pos", "i")).select("order_id", "pos", "i.id"),
+                       ["order_id", "pos"]).drop("pos")
+    rebuilt = S.orders_with_items(headers, items)
+    assert rebuilt.exceptAll(stored).count() == 0 and stored.exceptAll(rebuilt).count() == 0
