@@ -13,7 +13,7 @@ from basketry.operators import reports as R
 from basketry.operators import star as ST
 from basketry.operators.star import Star
 from basketry.schemas import FACT_COLUMNS, LAKE_COLUMNS
-from basketry.session import ensure_utc, run_folder
+from basketry.session import ensure_utc, run_folder, shared_root
 from basketry.sources import lake as lake_io
 from basketry.sources.tables import read_lake
 from basketry.sources.warehouse import publish_star
@@ -40,7 +40,8 @@ def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
         "dim_customer": star.dim_customer,
         "dim_product": star.dim_product,
         "fact_order_item": star.fact_with_date(),
-    }, location=location, partitions={"fact_order_item": ["order_date"]})
+    }, location=location, partitions={"fact_order_item": ["order_date"]},
+        namespace_location=f"{shared_root(spark)}/basketry/warehouse/{NAMESPACE}.db")
     return spark.table(f"{NAMESPACE}.fact_order_item").select(*FACT_COLUMNS)
 
 
