@@ -30,3 +30,13 @@ def round_half_up(c: Column, scale: int = 2) -> Column:
 def ratio(num: Column, den: Column) -> Column:
     """num / den as an unrounded double; null when den is 0 or either null."""
     return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+EXACT = "decimal(38,10)"
+
+
+def exact_sum(c: Column) -> Column:
+    """Sum of doubles made exact: each value is taken to 10 places and the
+    decimal total converted back once, so the result does not depend on
+    the order rows are added in (nor on partitioning)."""
+    return F.sum(c.cast(EXACT)).cast("double")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.functions.money import exact_sum
 from basketry.functions.timefmt import utc_day
 
 # Relative standard deviation of the sketches: 0.7% asked, 2^15 registers
@@ -42,7 +43,7 @@ def approx_daily_unique_customers(lake: DataFrame, rsd: float = SKETCH_RSD) -> D
 def approx_top_products(lake: DataFrame, k: int = 20) -> DataFrame:
     """Top ``k`` products by the sum of usable line totals (neither null nor NaN)."""
     per = (lake.where(F.col("product_id").isNotNull() & _usable_total())
-           .groupBy("product_id").agg(F.sum("line_total").alias("revenue")))
+           .groupBy("product_id").agg(exact_sum(F.col("line_total")).alias("revenue")))
     top = per.orderBy(F.desc("revenue"), "product_id").limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("revenue"), "product_id"))
     return top.select(rank.cast("int").alias("rank"), "product_id", "revenue")
@@ -53,7 +54,7 @@ def order_value_quantiles(lake: DataFrame, qs=(0.5, 0.9, 0.99),
     """Approximate quantiles of order value (sum of usable line totals per
     order id); rank error at most 1/accuracy of the order count."""
     values = (lake.where(F.col("order_id").isNotNull() & _usable_total())
-              .groupBy("order_id").agg(F.sum("line_total").alias("value")))
+              .groupBy("order_id").agg(exact_sum(F.col("line_total")).alias("value")))
     est = values.agg(F.percentile_approx("value", list(qs), accuracy).alias("v"))
     return est.select(F.explode(F.arrays_zip(
         F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("v").alias("value")))

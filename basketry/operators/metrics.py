@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.functions.money import exact_sum
 from basketry.functions.timefmt import minute_label, minute_start
 from basketry.operators.sequence import previous_value, running_count
 
@@ -46,7 +47,7 @@ def order_summary_by_currency(accepted: DataFrame) -> DataFrame:
 def revenue_per_minute(accepted: DataFrame) -> DataFrame:
     """Unrounded revenue and order count per UTC minute that has orders."""
     return (accepted.groupBy(minute_start(F.col("created_at")).alias("minute_start"))
-            .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+            .agg(exact_sum(F.col("total_amount")).alias("revenue"), F.count(F.lit(1)).alias("orders"))
             .select(minute_label(F.col("minute_start")).alias("bucket"),
                     "minute_start", "revenue", "orders"))
 
@@ -74,7 +75,7 @@ def revenue_minute_runs(accepted: DataFrame) -> DataFrame:
     return (numbered.groupBy("partition", "run_no")
             .agg(F.first("bucket").alias("bucket"),
                  F.min("offset").alias("first_offset"),
-                 F.sum("total_amount").alias("value"),
+                 exact_sum(F.col("total_amount")).alias("value"),
                  F.count(F.lit(1)).alias("orders"))
             .select("partition", F.col("run_no").cast("long"), "bucket",
                     "first_offset", "value", "orders"))
@@ -91,13 +92,13 @@ def order_items(accepted: DataFrame) -> DataFrame:
 def basket_size_distribution(accepted: DataFrame) -> DataFrame:
     """Accepted orders and their revenue per item count (0 for empty orders)."""
     return accepted.groupBy("item_count").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
+        F.count(F.lit(1)).alias("orders"), exact_sum(F.col("total_amount")).alias("revenue"))
 
 
 def product_sales(accepted: DataFrame) -> DataFrame:
     """Revenue, quantity, line count and distinct ids per product name."""
     return order_items(accepted).groupBy("product_name").agg(
-        F.sum("line_total").alias("revenue"),
+        exact_sum(F.col("line_total")).alias("revenue"),
         F.sum("quantity").alias("quantity"),
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("product_id").alias("product_ids"))
@@ -111,7 +112,7 @@ def top_products(accepted: DataFrame, k: int = 5) -> DataFrame:
     """
     first = F.struct("created_at", "partition", "offset", "pos")
     per_name = order_items(accepted).groupBy("product_name").agg(
-        F.sum("line_total").alias("revenue"),
+        exact_sum(F.col("line_total")).alias("revenue"),
         F.sum("quantity").alias("quantity"),
         F.min(first).alias("_first"))
     top = per_name.orderBy(F.desc("revenue"), "_first").limit(k)
