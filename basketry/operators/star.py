@@ -8,7 +8,7 @@ copy); rows with a null order id all stay.  The fact converts money to
 
 The dimensions take one row per key from the line with the latest
 ``order_ts`` (``max_by``, a partial aggregate, so a hot customer costs one
-buffer per task).  Everything shuffles once on its key.
+buffer per task).
 """
 
 from __future__ import annotations
@@ -24,18 +24,18 @@ from basketry.schemas import FACT_COLUMNS, LAKE_COLUMNS
 def fact_lines(lake: DataFrame) -> DataFrame:
     """Distinct lake rows of each order id's earliest delivery.
 
-    One shuffle: rows are hash-partitioned on a key that is the order id, or
-    for a null order id a hash of the whole row (so those rows spread out
-    and whole-row copies still meet); ``distinct`` and the per-order minimum
-    both reuse that partitioning.
+    ``distinct`` runs first, so repeated rows are collapsed in each task
+    before any shuffle and a heavily copied row never piles up in one
+    partition.  The per-order minimum then runs over distinct rows keyed by
+    the order id, or for a null order id by a hash of the whole row (those
+    rows all stay, and they spread out instead of forming one group).
     """
     cols = list(LAKE_COLUMNS)
-    keyed = lake.select(*cols).withColumn(
+    keyed = lake.select(*cols).distinct().withColumn(
         "_k", F.coalesce(F.col("order_id"),
                          F.concat(F.lit("\u0000"), F.xxhash64(*cols).cast("string"))))
-    distinct = keyed.repartition("_k").dropDuplicates()
     first_ts = F.min("order_ts").over(Window.partitionBy("_k"))
-    return (distinct.withColumn("_first", first_ts)
+    return (keyed.withColumn("_first", first_ts)
             .filter(F.col("order_id").isNull() | (F.col("order_ts") == F.col("_first")))
             .drop("_k", "_first"))
 
