@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.money import ratio
 from basketry.functions.timefmt import utc_day
-from basketry.operators.star import Star, fact_with_customer, fact_with_product
+from basketry.operators.star import Star
 
 
 def revenue() -> Column:
@@ -46,7 +46,7 @@ def star_totals(star: Star) -> DataFrame:
 
 def revenue_by_country(star: Star) -> DataFrame:
     """Revenue, orders and quantity by the customer's (latest) country."""
-    f = fact_with_customer(star.fact, star.dim_customer)
+    f = star.with_customer(star.fact)
     return f.groupBy("country").agg(revenue(), orders(), quantity())
 
 
@@ -58,7 +58,7 @@ def revenue_by_currency(star: Star) -> DataFrame:
 
 def measures_by_country_category(star: Star) -> DataFrame:
     """The four measures per (customer country, product category)."""
-    f = fact_with_product(fact_with_customer(star.fact, star.dim_customer), star.dim_product)
+    f = star.with_product(star.with_customer(star.fact))
     return measures(f, by=("country", "category")).select(
         "country", "category", "revenue", "orders", "avg_order_value", "quantity")
 
@@ -83,7 +83,7 @@ def daily_revenue_trend(star: Star) -> DataFrame:
 
 def hourly_revenue_by_country(star: Star) -> DataFrame:
     """Revenue and orders per UTC hour and customer country."""
-    f = fact_with_customer(star.fact, star.dim_customer)
+    f = star.with_customer(star.fact)
     return (f.groupBy(F.date_trunc("hour", F.col("order_ts")).cast("timestamp_ntz")
                       .alias("hour"), "country")
             .agg(revenue(), orders()))
@@ -107,13 +107,13 @@ def _shares(per: DataFrame, within: tuple[str, ...], name: str) -> DataFrame:
 
 def category_share(star: Star) -> DataFrame:
     """Each category's share of total revenue (null category is a group)."""
-    per = fact_with_product(star.fact, star.dim_product).groupBy("category").agg(revenue())
+    per = star.with_product(star.fact).groupBy("category").agg(revenue())
     return _shares(per, (), "share").select("category", "revenue", "share")
 
 
 def daily_revenue_by_category(star: Star) -> DataFrame:
     """Revenue per (day, category) and its share of the day's revenue."""
-    f = fact_with_product(star.fact, star.dim_product)
+    f = star.with_product(star.fact)
     per = f.groupBy(utc_day(F.col("order_ts")).alias("day"), "category").agg(revenue())
     return _shares(per, ("day",), "share_of_day").select(
         "day", "category", "revenue", "share_of_day")
@@ -121,7 +121,7 @@ def daily_revenue_by_category(star: Star) -> DataFrame:
 
 def category_share_by_country(star: Star) -> DataFrame:
     """Revenue per (country, category) and its share of the country's revenue."""
-    f = fact_with_product(fact_with_customer(star.fact, star.dim_customer), star.dim_product)
+    f = star.with_product(star.with_customer(star.fact))
     per = f.groupBy("country", "category").agg(revenue())
     return _shares(per, ("country",), "share").select("country", "category", "revenue", "share")
 
@@ -185,14 +185,14 @@ def top_products_report(star: Star, k: int = 10) -> DataFrame:
 
 def top_products_by_country(star: Star, k: int = 10) -> DataFrame:
     """Top ``k`` product ids by revenue within each customer country."""
-    f = fact_with_customer(star.fact.where(F.col("product_id").isNotNull()), star.dim_customer)
+    f = star.with_customer(star.fact.where(F.col("product_id").isNotNull()))
     per = f.groupBy("country", "product_id").agg(revenue())
     return _top_per_group(per, "country", k).select("country", "rank", "product_id", "revenue")
 
 
 def top_products_by_category(star: Star, k: int = 10) -> DataFrame:
     """Top ``k`` product ids by revenue within each category, with names."""
-    f = fact_with_product(star.fact.where(F.col("product_id").isNotNull()), star.dim_product)
+    f = star.with_product(star.fact.where(F.col("product_id").isNotNull()))
     per = f.groupBy("category", "product_id").agg(
         revenue(), F.first("product_name").alias("product_name"))
     return _top_per_group(per, "category", k).select(
