@@ -34,6 +34,11 @@ from basketry.sources import store as versions
 from basketry.sources.fs import path_exists
 
 
+# Lake attributes kept beside the fact columns in the loader's fact folders,
+# so the dimension merge reads them back instead of recomputing the lines.
+ATTRIBUTES = ("country", "product_name", "category")
+
+
 class StarLoader:
     """Keeps a fact folder and versioned dimensions under ``root``."""
 
@@ -61,11 +66,18 @@ class StarLoader:
                 earlier = earlier.where(F.col("order_date") >= F.lit(since))
             earlier = earlier.where(F.col("order_id").isNotNull()).select("order_id")
             lines = lines.join(earlier, "order_id", "left_anti")
-        lines = lines.checkpoint()
-        (to_fact(lines).withColumn("order_date", utc_day(F.col("order_ts")))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("order_date").parquet(self.fact_path))
-        self._merge_dimensions(lines)
+        facts = to_fact(lines, keep=ATTRIBUTES).withColumn("order_date", utc_day(F.col("order_ts")))
+        folders = []
+        for i in range((end - start).days):
+            day = start + dt.timedelta(days=i)
+            folder = f"{self.fact_path}/order_date={day.isoformat()}"
+            # Each day is its own folder, so the read of earlier days above
+            # never overlaps the folder being replaced.
+            facts.where(F.col("order_date") == F.lit(day)).drop("order_date") \
+                .write.mode("overwrite").parquet(folder)
+            folders.append(folder)
+        written = self.spark.read.option("basePath", self.fact_path).parquet(*folders)
+        self._merge_dimensions(written)
 
     def _merge_dimensions(self, lines: DataFrame) -> None:
         """Merge the window's candidates into the dimension state.

@@ -40,14 +40,14 @@ def fact_lines(lake: DataFrame) -> DataFrame:
             .drop("_k", "_first"))
 
 
-def to_fact(lines: DataFrame) -> DataFrame:
-    """Fact rows with warehouse types."""
+def to_fact(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows with warehouse types (plus the lake columns in ``keep``)."""
     return lines.select(
         "order_id", "customer_id", "product_id", "currency",
         to_decimal(F.col("unit_price")).alias("unit_price"),
         F.col("quantity").cast("decimal(18,0)").alias("quantity"),
         to_decimal(F.col("line_total")).alias("line_total"),
-        utc_wall_time(F.col("order_ts")).alias("order_ts"))
+        utc_wall_time(F.col("order_ts")).alias("order_ts"), *keep)
 
 
 def build_dim_customer(lines: DataFrame, with_counts: bool = False) -> DataFrame:
