@@ -243,3 +243,11 @@ BASKET_SIZE_DISTRIBUTION = CHECKED + """
 SELECT item_count, count(*) AS orders, sum(total_amount) AS revenue
 FROM accepted GROUP BY item_count
 """
+
+STREAM_VALIDATE_ORDERS = CHECKED + """
+SELECT e."partition", e."offset", e."timestamp", e.value,
+       list_filter(f.reasons, lambda r: r <> 'currency is absent') AS reasons
+FROM order_events e
+JOIN flagged f ON e."partition" = f."partition" AND e."offset" = f."offset"
+WHERE NOT f.valid
+"""

@@ -70,6 +70,8 @@ PAIRS = {
                                   live.order_summary_by_currency),
     "revenue_minute_runs": (ingest_sql.REVENUE_MINUTE_RUNS, live.revenue_minute_runs),
     "stream_summary": (ingest_sql.STREAM_SUMMARY, streams.stream_summary),
+    "stream_validate_orders": (ingest_sql.STREAM_VALIDATE_ORDERS,
+                               streams.stream_validate_orders),
     "stream_unique_customers": (ingest_sql.STREAM_UNIQUE_CUSTOMERS,
                                 streams.stream_unique_customers),
     "stream_minute_revenue": (ingest_sql.STREAM_MINUTE_REVENUE, streams.stream_minute_revenue),
