@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.jaccard_join import join_similar
 from basketry.llm.license_scan import PHRASES, scan_licenses
 from basketry.llm.packing import pack_examples
 from basketry.llm.secret_scan import KINDS, scan_secrets
@@ -99,3 +100,8 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.95 or more; the smallest id of each group is kept."""
     linked = link_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near duplicates among all documents: links, and the class that links join each document to."""
+    return join_similar(documents(spark, folder))
