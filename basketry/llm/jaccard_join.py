@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.components import components, smallest_linked
+from basketry.llm.sizes import sent_if_small
 
 WORDS, LEAST = 5, 0.8
 #: Runs of the recursion, tokens that a set follows at each step, and steps.  A pair at the
@@ -206,31 +207,34 @@ def join_similar(docs: DataFrame) -> DataFrame:
                     rows.append((None, *[None] * STEPS))
             kinds = [pa.binary(), *[pa.list_(pa.int64())] * STEPS]
             new = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", "k1", "k2")), *new], ["doc_id", "k1", "k2", "sketch", *steps])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *new], ["doc_id", "sketch", *steps])
 
-    described = keyed.mapInArrow(describe, "doc_id long, k1 long, k2 long, sketch binary, " + ", ".join(f"{s} array<long>" for s in steps)).checkpoint()
-    texts = described.groupBy("k1", "k2").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"),
-                                              *(F.first(c).alias(c) for c in ("sketch", *steps))).checkpoint()
+    texts = keyed.groupBy("k1", "k2").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    described = keyed.select("doc_id", "text").mapInArrow(
+        describe, "doc_id long, sketch binary, " + ", ".join(f"{s} array<long>" for s in steps))
+    described = described.join(texts.select("id"), F.col("doc_id") == F.col("id")).drop("doc_id").checkpoint()
 
-    rows = texts.select("id", "sketch", *steps[1:], F.posexplode(steps[0]).alias("place", "key"))
-    buckets = []
+    # Only narrow rows are counted; sketches follow for sets that meet another.
+    rows = described.select("id", F.posexplode(steps[0]).alias("place", "key"))
+    met = None
     for k in range(STEPS):
         sizes = rows.where("key != 0").groupBy(F.col("key").alias("bucket")).agg(F.count("*").alias("size")).where("size > 1")
-        rows = rows.join(sizes, F.col("key") == F.col("bucket"))
+        rows = rows.join(sizes, F.col("key") == F.col("bucket")).checkpoint()
         last = k == STEPS - 1
-        buckets.append((rows if last else rows.where(F.col("size") <= SMALL)).select("key", "id", "sketch", "size"))
+        small = (rows if last else rows.where(F.col("size") <= SMALL)).select("key", "id", "size")
+        met = small if met is None else met.union(small)
         if not last:
+            large = sent_if_small(rows.where(F.col("size") > SMALL).select(F.col("id").alias("split"), "place"))
             below = F.slice(steps[k + 1], F.col("place") * BRANCHES + 1, BRANCHES)
-            rows = rows.where(F.col("size") > SMALL).select("id", "sketch", *steps[k + 2:], "place", F.posexplode(below).alias("branch", "key"))
-            rows = rows.withColumn("place", F.col("place") * BRANCHES + F.col("branch")).drop("branch")
-    met = buckets[0]
-    for b in buckets[1:]:
-        met = met.union(b)
+            rows = (described.select("id", steps[k + 1]).join(large, F.col("id") == F.col("split"))
+                    .select("id", "place", F.posexplode(below).alias("branch", "key"))
+                    .select("id", (F.col("place") * BRANCHES + F.col("branch")).alias("place"), "key"))
+    met = met.join(described.select(F.col("id").alias("drawn"), "sketch"), F.col("id") == F.col("drawn"))
     schema = "id long, low long, n_links long"
     maybe = by_tile(in_tiles(met, "key", "id", "size").select("tile", "home", "id", "sketch"), maybe_similar, schema)
     groups = components(maybe.select(F.col("id").alias("a"), F.col("low").alias("b")))
     groups = groups.join(groups.groupBy(F.col("component").alias("c")).agg(F.count("*").alias("size")), F.col("component") == F.col("c"))
-    members = groups.join(texts.select(F.col("id").alias("text_id"), "copies"), F.col("id") == F.col("text_id")).select("id", "component", "size", "copies")
+    members = sent_if_small(groups.join(texts.select(F.col("id").alias("text_id"), "copies"), F.col("id") == F.col("text_id")).select("id", "component", "size", "copies"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ngrams = Ngrams()
@@ -247,4 +251,4 @@ def join_similar(docs: DataFrame) -> DataFrame:
               .join(classes, F.col("id") == F.col("linked"), "left")
               .select("k1", "k2", F.col("id").alias("text_id"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
                       F.coalesce("component", "id").alias("class_id")))
-    return described.select("doc_id", "k1", "k2").join(marked, ["k1", "k2"]).select("doc_id", "text_id", "n_links", "class_id")
+    return keyed.select("doc_id", "k1", "k2").join(marked, ["k1", "k2"]).select("doc_id", "text_id", "n_links", "class_id")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.llm.sizes import sent_if_small
+
 #: Kinds of span in report order.  The first three stand for themselves; a bare key and an
 #: endpoint are weak signs that thousands of harmless texts hold.
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -83,6 +85,7 @@ def mask_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
 
     done = F.aggregate("secret_spans", zero, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(F.col("text"), s["at"] + 1)))
     spans = scan_secrets(docs, scope).where(F.size("spans") > 0).withColumnsRenamed({"doc_id": "secret_doc", "spans": "secret_spans"})
+    spans = sent_if_small(spans)
     joined = docs.join(spans, F.col("doc_id") == F.col("secret_doc"), "left")
     masked = F.when(F.col("secret_spans").isNotNull(), done).otherwise(F.col("text"))
     return joined.select(*(masked.alias("text") if c == "text" else F.col(c) for c in docs.columns))

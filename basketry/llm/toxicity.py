@@ -6,10 +6,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.sizes import sent_if_small
+
 #: Labelled documents that the final calibration looks at, at most; word counts use them all.
 CALIBRATION_ROWS = 20_000
-#: Words with toxic evidence that are sent to every executor; a longer table is joined by shuffle.
-BROADCAST_WORDS = 1_000_000
 #: A ratio beyond e^3, twenty to one, is clear evidence.
 CLEAR = 3.0
 FEATURES = ("strongest", "per_word", "evidence", "clear")
@@ -47,15 +47,14 @@ def word_evidence(labelled: DataFrame) -> DataFrame:
         return F.when(n(1) > 1, F.greatest(F.log(p[1] / p[0]), F.lit(0.0))).otherwise(0.0)
 
     found = counts.where(F.col("n10") + F.col("n11") > 1)
-    return found.select("word", *(ratio(k).alias(k) for k in parts)).where("by_0 + by_1 + by_all > 0").checkpoint()
+    return sent_if_small(found.select("word", *(ratio(k).alias(k) for k in parts)).where("by_0 + by_1 + by_all > 0"))
 
 
 def features(docs: DataFrame, evidence: DataFrame, ratio: Column) -> DataFrame:
     """``doc_id`` and what its words say: the strongest ratio, the length-normalised sum, the sum, and how far words are clear."""
-    few = evidence.count() <= BROADCAST_WORDS
     split = docs.select("doc_id", "half", words(F.col("text")).alias("words"))
     each = split.select("doc_id", "half", F.size("words").alias("n"), F.explode_outer(F.array_distinct("words")).alias("w"))
-    known = each.join(F.broadcast(evidence) if few else evidence, F.xxhash64("w") == F.col("word"), "left")
+    known = each.join(evidence, F.xxhash64("w") == F.col("word"), "left")
     ratio = F.coalesce(ratio, F.lit(0.0))
     return known.groupBy("doc_id").agg(F.max(ratio).alias("strongest"), (F.sum(ratio) / F.greatest(F.max("n"), F.lit(1))).alias("per_word"),
                                        F.log1p(F.sum(ratio)).alias("evidence"),
@@ -88,7 +87,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     half = (F.xxhash64("doc_id") % 2 == 0).cast("int").alias("half")
     texts = docs.select("doc_id", "text", half)
-    known = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("labelled"), "toxic")
+    known = sent_if_small(labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("labelled"), "toxic"))
     labelled = texts.join(known, F.col("doc_id") == F.col("labelled")).select("doc_id", "text", "half", "toxic")
     evidence = word_evidence(labelled)
     share = CALIBRATION_ROWS / max(known.count(), 1)

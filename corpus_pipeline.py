@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 from basketry.llm.jaccard_join import join_similar
 from basketry.llm.queries import packed, scored
 from basketry.llm.secret_scan import mask_secrets
+from basketry.llm.sizes import sent_if_small
 from basketry.session import run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that aren't predicted toxic; learns from the folder's labels."""
     toxic = scored(spark, docs, folder).where("predicted = 1").select(F.col("doc_id").alias("toxic_doc"))
-    return docs.join(toxic, F.col("doc_id") == F.col("toxic_doc"), "left_anti")
+    return docs.join(sent_if_small(toxic), F.col("doc_id") == F.col("toxic_doc"), "left_anti")
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document of smallest id from each class of near duplicates."""
     others = join_similar(docs).where("doc_id != class_id").select(F.col("doc_id").alias("repeated"))
-    return docs.join(others, F.col("doc_id") == F.col("repeated"), "left_anti")
+    return docs.join(sent_if_small(others), F.col("doc_id") == F.col("repeated"), "left_anti")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
