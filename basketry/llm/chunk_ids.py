@@ -9,9 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that a worker cuts into chunks at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Chunks whose ids a worker remembers between slices; beyond it the memory starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 def slices(texts: pa.Array) -> Iterator[list[str]]:

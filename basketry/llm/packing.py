@@ -10,10 +10,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from basketry.llm.chunk_ids import slices
+from basketry.llm.word_bpe import word_bpe
+
 #: Tokens that a task holds back before it packs them; more gives the packer more choice.
 WINDOW_TOKENS = 1 << 21
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
                     ("sequence_id", pa.int64()), ("offset", pa.int64())])
+ROWS = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 @dataclass(frozen=True)
@@ -89,6 +93,35 @@ class Packer:
         return placed, rows
 
 
+def pack_batches(batches: Iterator[pa.RecordBatch], limits: Limits) -> Iterator[pa.RecordBatch]:
+    """Pack the examples of one task: batches of doc_id, ids and prompt."""
+    packer = Packer(limits, TaskContext.get().partitionId() << 40)
+    held: dict[int, tuple[int, bytes]] = {}
+    waiting, rows, count, tokens = np.empty((0, 4), np.int64), [], 0, 0
+
+    def flush(last: bool) -> Iterator[pa.RecordBatch]:
+        nonlocal waiting, rows, tokens
+        placed, waiting = packer.place(np.concatenate([waiting, *rows]), last)
+        rows, tokens = [], 0
+        if placed:
+            out = [(held[k][0], s, held[k][1][4 * s:4 * (s + n)], len(held[k][1]) // 4, q, o) for k, s, n, q, o in placed]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), PIECES)], schema=PIECES)
+        for k in held.keys() - set(waiting[:, 0].tolist()):
+            del held[k]
+
+    for batch in batches:
+        docs, lists, prompts = batch.columns
+        flat, ends = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
+        for doc, start, end, prompt in zip(docs.to_pylist(), ends, ends[1:], prompts.to_pylist()):
+            held[count] = doc, flat[start:end].tobytes()
+            rows.append(packer.pieces(count, end - start, prompt or 0))
+            tokens += end - start
+            count += 1
+            if tokens >= WINDOW_TOKENS:
+                yield from flush(False)
+    yield from flush(True)
+
+
 def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Pack tokenized examples; one row per piece with its ids, sequence and offset there.
 
@@ -97,33 +130,27 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     time, so nothing depends on the size of the table.  Returns ``doc_id, start, ids, doc_tokens,
     sequence_id, offset``, ids as four little-endian bytes each; sequence ids are unique, not consecutive.
     """
+    return examples.select("doc_id", "ids", "prompt").mapInArrow(lambda batches: pack_batches(batches, limits), ROWS)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(limits, TaskContext.get().partitionId() << 40)
-        held: dict[int, tuple[int, bytes]] = {}
-        waiting, rows, count, tokens = np.empty((0, 4), np.int64), [], 0, 0
-
-        def flush(last: bool) -> Iterator[pa.RecordBatch]:
-            nonlocal waiting, rows, tokens
-            placed, waiting = packer.place(np.concatenate([waiting, *rows]), last)
-            rows, tokens = [], 0
-            if placed:
-                out = [(held[k][0], s, held[k][1][4 * s:4 * (s + n)], len(held[k][1]) // 4, q, o) for k, s, n, q, o in placed]
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), PIECES)], schema=PIECES)
-            for k in held.keys() - set(waiting[:, 0].tolist()):
-                del held[k]
 
+def pack_texts(docs: DataFrame, vocabulary: str, end_id: int, limits: Limits = Limits()) -> DataFrame:
+    """Tokenize and pack whole texts in one pass; each ends in ``end_id``, and all tokens bear loss.
+
+    ``docs`` has ``doc_id`` and ``text``; null and empty texts consist of ``end_id`` alone.
+    ``vocabulary`` is a file as for ``word_ids``.  Returns the same as ``pack_examples``.
+    """
+
+    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = word_bpe(vocabulary).memory
         for batch in batches:
-            docs, lists, prompts = batch.columns
-            flat, ends = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
-            for doc, start, end, prompt in zip(docs.to_pylist(), ends, ends[1:], prompts.to_pylist()):
-                held[count] = doc, flat[start:end].tobytes()
-                rows.append(packer.pieces(count, end - start, prompt or 0))
-                tokens += end - start
-                count += 1
-                if tokens >= WINDOW_TOKENS:
-                    yield from flush(False)
-        yield from flush(True)
-
-    return examples.select("doc_id", "ids", "prompt").mapInArrow(
-        pack, "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")
+            docs, texts = batch.columns
+            at = 0
+            for part in slices(texts):
+                ids, sizes = memory.encode(part)
+                ends = np.cumsum(sizes)
+                offsets = np.append(0, ends + np.arange(1, len(ends) + 1)).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.insert(ids, ends, end_id), pa.int32()))
+                yield pa.RecordBatch.from_arrays([docs[at:at + len(part)], lists, pa.nulls(len(part), pa.int32())], ["doc_id", "ids", "prompt"])
+                at += len(part)
+
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: pack_batches(tokenized(batches), limits), ROWS)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from basketry.llm.jaccard_join import join_similar
 from basketry.llm.license_scan import PHRASES, scan_licenses
-from basketry.llm.packing import pack_examples
+from basketry.llm.packing import pack_texts
 from basketry.llm.secret_scan import KINDS, scan_secrets
-from basketry.llm.sentencepiece_codec import decode_pieces, encode_pieces
-from basketry.llm.token_counts import token_counts, word_ids
+from basketry.llm.sentencepiece_codec import recode_pieces
+from basketry.llm.token_counts import token_counts
 from basketry.llm.toxicity import score_toxicity
 from basketry.llm.vector_dedup import link_vectors
 
@@ -37,10 +37,10 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to SentencePiece ids and decoded again, as digests to compare versions by."""
     model = vocabulary(PIECE_MODEL)
-    coded = documents(spark, folder).select("doc_id", encode_pieces(F.col("text"), model).alias("ids"))
+    coded = documents(spark, folder).select("doc_id", recode_pieces(F.col("text"), model).alias("coded")).select("doc_id", "coded.*")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-                        F.sha2(decode_pieces(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"))
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def license_wording(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,9 +66,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed(docs: DataFrame, end_id: int = 2) -> DataFrame:
-    """Pack the texts of documents, each ended by ``end_id``; see ``pack_examples``."""
-    ids = F.concat(word_ids(F.col("text"), vocabulary(WORD_VOCABULARY)), F.array(F.lit(end_id)))
-    pieces = pack_examples(docs.select("doc_id", ids.alias("ids"), F.lit(0).alias("prompt")))
+    """Pack the texts of documents, each ended by ``end_id``; see ``pack_texts``."""
+    pieces = pack_texts(docs, vocabulary(WORD_VOCABULARY), end_id)
     return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 

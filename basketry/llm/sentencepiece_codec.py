@@ -94,25 +94,29 @@ def piece_codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
-def encode_pieces(text: Column, model: str) -> Column:
-    """Ids of each whole text as array<int>: no begin or end ids; null and empty texts give an empty array."""
+def decoded(ids: pa.Array, model: str) -> pa.Array:
+    """The texts of a list array of ids; null lists give null."""
+    codec, flat, ends = piece_codec(model), ids.values.to_numpy(), ids.offsets.to_pylist()
+    return pa.array((codec.decode(flat[a:b].tolist()) if there else None
+                     for a, b, there in zip(ends, ends[1:], ids.is_valid().to_pylist())), pa.string())
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return id_lists(piece_codec(model).memory, texts)
 
-    return encode(text)
+def encode_pieces(text: Column, model: str) -> Column:
+    """Ids of each whole text as array<int>: no begin or end ids; null and empty texts give an empty array."""
+    return F.arrow_udf(lambda texts: id_lists(piece_codec(model).memory, texts), "array<int>")(text)
 
 
 def decode_pieces(ids: Column, model: str) -> Column:
     """Text of an array of ids; a null array gives null."""
+    return F.arrow_udf(lambda ids: decoded(ids, model), "string")(ids)
+
+
+def recode_pieces(text: Column, model: str) -> Column:
+    """Ids of each whole text and the text that they decode to, as struct(ids, decoded), in one pass."""
 
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        codec = piece_codec(model)
-        flat, ends = ids.values.to_numpy(), ids.offsets.to_pylist()
-        texts = (codec.decode(flat[a:b].tolist()) if there else None
-                 for a, b, there in zip(ends, ends[1:], ids.is_valid().to_pylist()))
-        return pa.array(texts, pa.string())
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def recode(texts: pa.Array) -> pa.Array:
+        ids = id_lists(piece_codec(model).memory, texts)
+        return pa.StructArray.from_arrays([ids, decoded(ids, model)], ["ids", "decoded"])
 
-    return decode(ids)
+    return recode(text)
