@@ -65,8 +65,8 @@ def calibrate(rows: list[tuple[float, ...]]) -> tuple[float, list[float]]:
     """Logistic regression of the last column on the others: intercept and weights."""
     data = np.array(rows, float).reshape(-1, len(FEATURES) + 1)
     x, y = data[:, :-1], data[:, -1]
-    if y.min(initial=1) == y.max(initial=0):
-        return -4.0 if not y.sum() else 4.0, [0.0] * len(FEATURES)
+    if y.sum() in (0, len(y)):
+        return 4.0 if y.sum() else -4.0, [0.0] * len(FEATURES)
     mean, scale = x.mean(0), x.std(0) + 1e-9
     z = np.column_stack([np.ones(len(x)), (x - mean) / scale])
     w = np.zeros(z.shape[1])
