@@ -34,6 +34,9 @@ INT_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
 WHOLE_TEXT = r"^\\s*[+-]?[0-9]+(\\.0*)?\\s*$"
 DIGITS = "[+-]?[0-9]+"
 
+# Prices written as strings: a plain decimal number, with or without exponent.
+NUMBER_TEXT = r"^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$"
+
 ABSENT_CURRENCY = "currency is absent"
 NOT_OBJECT = "value is not a JSON object without repeated keys"
 
@@ -53,6 +56,7 @@ ITEM_FACTS = (
     "'cat', schema_of_variant(x:category), "
     "'pk', schema_of_variant(x:unit_price), "
     "'qk', schema_of_variant(x:quantity), "
+    "'ptext', try_variant_get(x, '$.unit_price', 'string'), "
     "'price', try_variant_get(x, '$.unit_price', 'double'), "
     "'qnum', try_variant_get(x, '$.quantity', 'bigint'), "
     "'qtext', try_variant_get(x, '$.quantity', 'string'))"
@@ -60,6 +64,7 @@ ITEM_FACTS = (
 
 PRICE_OK = (
     f"coalesce(CASE WHEN c.pk IN {INT_TYPES} OR c.pk LIKE 'DECIMAL%' THEN true "
+    f"WHEN c.pk = 'STRING' AND NOT c.ptext RLIKE '{NUMBER_TEXT}' THEN false "
     "WHEN c.pk IN ('DOUBLE', 'FLOAT', 'STRING') "
     "THEN NOT isnan(c.price) AND abs(c.price) < double('Infinity') "
     "ELSE false END, false)"
@@ -142,5 +147,9 @@ def checked_document(value_col: str = "value") -> Column:
     string prices as numbers; ``line_total = unit_price * quantity``).  As a
     generator it runs once per row, and filters on its columns stay above it.
     """
-    doc = f"try_parse_json(cast({value_col} AS string))"
-    return F.expr(f"inline(array({_let('v', doc, _document())}))")
+    # The parser stops after the first value.  Between "[" and ",0]" that value is
+    # followed by a single 0 only if the text holds nothing else.
+    text = f"cast({value_col} AS string)"
+    parsed = f"try_variant_get(try_parse_json(concat('[', {text}, ',0]')), '$', 'array<variant>')"
+    only = f"CASE WHEN size(parsed) = 2 AND is_valid_utf8({text}) THEN parsed[0] END"
+    return F.expr(f"inline(array({_let('parsed', parsed, _let('v', only, _document()))}))")

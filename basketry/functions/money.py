@@ -35,8 +35,25 @@ def ratio(num: Column, den: Column) -> Column:
 EXACT = "decimal(38,10)"
 
 
+# Amounts from here on (no real price) are summed as doubles, since they
+# would overflow the exact type.
+LARGE = 1e18
+
+
+def exact_part(c: Column) -> Column:
+    """A double as an exact decimal to add up; null from ``LARGE`` on."""
+    return F.when(F.abs(c) < LARGE, c).cast(EXACT)
+
+
+def large_part(c: Column) -> Column:
+    """What :func:`exact_part` leaves out: doubles from ``LARGE`` on, else null."""
+    return F.when(F.abs(c) >= LARGE, c)
+
+
 def exact_sum(c: Column) -> Column:
     """Sum of doubles made exact: each value is taken to 10 places and the
     decimal total converted back once, so the result does not depend on
-    the order rows are added in (nor on partitioning)."""
-    return F.sum(c.cast(EXACT)).cast("double")
+    the order rows are added in (nor on partitioning).  Amounts too large
+    for that are added as doubles."""
+    exact, large = F.sum(exact_part(c)).cast("double"), F.sum(large_part(c))
+    return F.coalesce(exact + large, exact, large)

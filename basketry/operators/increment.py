@@ -15,9 +15,7 @@ Loading the same window twice gives the same tables: the fact days are
 replaced, and the dimension merge is idempotent.
 
 Finding order ids held on earlier days reads the fact's ``order_id`` column
-for all earlier days.  ``lookback`` (days) bounds that read to the days just
-before the window (partition pruning), for deployments where a resend never
-comes later than that.
+for all earlier days.
 """
 
 from __future__ import annotations
@@ -42,13 +40,11 @@ ATTRIBUTES = ("country", "product_name", "category")
 class StarLoader:
     """Keeps a fact folder and versioned dimensions under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, lookback: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.lookback = lookback
         self.root = root
         self.fact_path = f"{root}/fact_order_item"
         self.dims_root = f"{root}/dimensions"
-        self.loads = 0
 
     def fact(self) -> DataFrame:
         return self.spark.read.parquet(self.fact_path).select(*FACT_COLUMNS, "order_date")
@@ -61,9 +57,6 @@ class StarLoader:
         lines = fact_lines(window_lake)
         if path_exists(self.spark, self.fact_path):
             earlier = self.fact().where(F.col("order_date") < F.lit(start))
-            if self.lookback is not None:
-                since = start - dt.timedelta(days=self.lookback)
-                earlier = earlier.where(F.col("order_date") >= F.lit(since))
             earlier = earlier.where(F.col("order_id").isNotNull()).select("order_id")
             lines = lines.join(earlier, "order_id", "left_anti")
         facts = to_fact(lines, keep=ATTRIBUTES).withColumn("order_date", utc_day(F.col("order_ts")))
@@ -102,8 +95,9 @@ class StarLoader:
         merged = rows.groupBy("kind", "key").agg(
             F.max(F.struct("order_ts", "a", "b")).alias("w")).select(
             "kind", "key", "w.a", "w.b", "w.order_ts")
-        self.loads += 1
-        versions.commit(self.spark, self.dims_root, versions.commit_name(self.loads, "snapshot"),
+        # Numbered from what is committed, so a new process goes on where the last one ended.
+        number = versions.next_sequence(self.spark, self.dims_root)
+        versions.commit(self.spark, self.dims_root, versions.commit_name(number, "snapshot"),
                         {"dimensions": merged})
 
     def dim_customer(self) -> DataFrame:

@@ -13,26 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.money import exact_sum
+from basketry.functions.money import EXACT, exact_part, exact_sum, large_part
 from basketry.functions.timefmt import minute_label, minute_start
 from basketry.operators.sequence import previous_value, running_count
 
-EXACT = "decimal(38,10)"
-
-
-def _rounded(c):
-    return F.round(c, 2).cast("double")
-
-
 def summary(accepted: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Order count, revenue and average order value (rounded half-up to 2
     places) and distinct customers; zeros on no input when ungrouped."""
-    revenue = F.coalesce(F.sum(F.col("total_amount").cast(EXACT)), F.lit(0).cast(EXACT))
+    revenue = F.coalesce(F.sum(exact_part(F.col("total_amount"))), F.lit(0).cast(EXACT))
+    large = F.sum(large_part(F.col("total_amount")))
     n = F.count(F.lit(1))
     return accepted.groupBy(*by).agg(
         n.alias("total_orders"),
-        _rounded(revenue).alias("total_revenue"),
-        F.coalesce(_rounded(F.try_divide(revenue, n)), F.lit(0.0)).alias("avg_order_value"),
+        F.coalesce(revenue.cast("double") + large, F.round(revenue, 2).cast("double"))
+        .alias("total_revenue"),
+        F.coalesce(F.try_divide(revenue.cast("double") + large, n),
+                   F.round(F.try_divide(revenue, n), 2).cast("double"), F.lit(0.0))
+        .alias("avg_order_value"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
 
@@ -100,7 +97,7 @@ def product_sales(accepted: DataFrame) -> DataFrame:
     """Revenue, quantity, line count and distinct ids per product name."""
     return order_items(accepted).groupBy("product_name").agg(
         exact_sum(F.col("line_total")).alias("revenue"),
-        F.sum("quantity").alias("quantity"),
+        F.try_sum("quantity").alias("quantity"),
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("product_id").alias("product_ids"))
 
@@ -114,7 +111,7 @@ def top_products(accepted: DataFrame, k: int = 5) -> DataFrame:
     first = F.struct("created_at", "partition", "offset", "pos")
     per_name = order_items(accepted).groupBy("product_name").agg(
         exact_sum(F.col("line_total")).alias("revenue"),
-        F.sum("quantity").alias("quantity"),
+        F.try_sum("quantity").alias("quantity"),
         F.min(first).alias("_first"))
     top = per_name.orderBy(F.desc("revenue"), "_first").limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("revenue"), "_first"))

@@ -87,10 +87,12 @@ def unknown_field_report(raw: DataFrame) -> DataFrame:
     declared_item = F.array(*[F.lit(k) for k in DECLARED_ITEM_KEYS])
     items_text = F.from_json(text, T.StructType([
         T.StructField("items", T.ArrayType(T.StringType()))])).getField("items")
-    top_keys = F.json_object_keys(text)
+    # As a map a document may also hold NaN, which strict JSON readers refuse.
+    keys = lambda doc: F.map_keys(F.from_json(doc, "map<string,string>"))
+    top_keys = keys(text)
     item_keys = F.flatten(F.transform(
         F.coalesce(items_text, F.array().cast("array<string>")),
-        lambda x: F.coalesce(F.json_object_keys(x), F.array().cast("array<string>"))))
+        lambda x: F.coalesce(keys(x), F.array().cast("array<string>"))))
     recs = raw.select(
         "partition", "offset",
         F.array_except(top_keys, declared_top).alias("order_keys"),

@@ -31,9 +31,13 @@ def flatten_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Validity of every distinct record under both currency policies."""
+    """Validity of every distinct record under both currency policies; rejected records are
+    written to a folder of their own, payload and reasons included.
+    """
     ensure_utc(spark)
-    return V.validate_orders(read_order_events(spark, folder))
+    raw = read_order_events(spark, folder)
+    V.rejected_records(raw, strict=True).write.parquet(run_folder(spark, "validate_orders") + "/rejected")
+    return V.validate_orders(raw)
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from basketry.schemas import LAKE_COLUMNS
 from basketry.session import ensure_utc, run_folder
 from basketry.sources.tables import read_table, replay_order_events
 from basketry.streaming import jobs as J
+from basketry.streaming.state import revenue_total
 from basketry.streaming.runner import batch_ids, run_to_end
 
 ORDER_OUT = ("order_id", "customer_id", "country", "currency", "total_amount",
@@ -93,7 +94,7 @@ def stream_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 def stream_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Running order count, revenue and average order value over accepted orders."""
     s = _dashboard(spark, folder, "stream_summary").table("summary")
-    revenue = F.col("revenue").cast("double")
+    revenue = revenue_total()
     return s.select(F.col("orders").cast("long").alias("orders"), revenue.alias("revenue"),
                     F.coalesce(F.try_divide(revenue, F.col("orders")), F.lit(0.0))
                     .alias("avg_order_value"))
@@ -104,18 +105,18 @@ def stream_minute_revenue(spark: SparkSession, folder: str) -> DataFrame:
     m = _dashboard(spark, folder, "stream_minute_revenue").table("minutes")
     return (m.orderBy(F.desc("minute_start")).limit(10)
             .select(minute_label(F.col("minute_start")).alias("bucket"), "minute_start",
-                    F.col("revenue").cast("double").alias("revenue"),
+                    revenue_total().alias("revenue"),
                     F.col("orders").cast("long").alias("orders")))
 
 
 def stream_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-name revenue and quantity; returns the current top five."""
     p = _dashboard(spark, folder, "stream_top_products").table("products")
-    top = p.orderBy(F.desc("revenue"), "first_seen").limit(5)
-    rank = F.row_number().over(Window.orderBy(F.desc("revenue"), "first_seen"))
+    top = p.orderBy(revenue_total().desc(), "first_seen").limit(5)
+    rank = F.row_number().over(Window.orderBy(revenue_total().desc(), "first_seen"))
     return top.select(rank.cast("int").alias("rank"), "product_name",
-                      F.col("revenue").cast("double").alias("revenue"),
-                      F.col("quantity").cast("long").alias("quantity"))
+                      revenue_total().alias("revenue"),
+                      F.col("quantity").try_cast("long").alias("quantity"))
 
 
 def publish_aggregates(spark: SparkSession, folder: str) -> DataFrame:

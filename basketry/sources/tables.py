@@ -20,20 +20,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all task slots when it has fewer splits.
-
-    Parsing and validating JSON is CPU-bound; a table stored as a few small
-    files would otherwise be parsed by a few tasks.  Large inputs already
-    have more splits than slots and are returned unchanged (no shuffle).
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
-
-
 def read_order_events(spark: SparkSession, folder: str) -> DataFrame:
     """Stored stream records (the broker's columns) as a batch."""
-    return spread(spark.read.schema(STREAM_RECORD).parquet(table_path(folder, "order_events")))
+    return spark.read.schema(STREAM_RECORD).parquet(table_path(folder, "order_events"))
 
 
 def read_lake(spark: SparkSession, folder: str) -> DataFrame:

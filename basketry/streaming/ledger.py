@@ -13,17 +13,11 @@ Winners and deltas are written per batch (``batch_id=<n>`` folders), and a
 batch reads only what earlier batches wrote, so a replayed batch rewrites
 exactly its own output.
 
-Exactness costs a read of the earlier winners on every batch.  With a
-``horizon`` (days) the winners, partitioned by creation day, are read only
-from ``horizon`` days before the batch's oldest record: state read per batch
-stays bounded, and, as with deduplication within a watermark, a repeat of an
-order first seen longer ago than that counts again.
+Exactness costs a read of the earlier winners on every batch.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,25 +31,19 @@ CONTRIBUTION = ("order_id", "customer_id", "country", "currency", "total_amount"
 class FirstWinsLedger:
     """Per-batch winners and signed deltas under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, horizon: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.winners = f"{root}/winners"
         self.deltas_path = f"{root}/deltas"
-        self.horizon = horizon
 
     def _previous(self, cand: DataFrame, batch_id: int) -> DataFrame | None:
         prior = read_versions_before(self.spark, self.winners, batch_id)
         if prior is None:
             return None
-        if self.horizon is not None:
-            oldest = cand.agg(F.min("created_at")).first()[0]
-            if oldest is not None:
-                since = oldest.date() - dt.timedelta(days=self.horizon)
-                prior = prior.where(F.col("day") >= F.lit(since))
         latest = Window.partitionBy("order_id").orderBy(F.desc("batch_id"))
         return (prior.join(cand.select("order_id"), "order_id", "left_semi")
                 .withColumn("_r", F.row_number().over(latest))
-                .where(F.col("_r") == 1).drop("_r", "batch_id", "day"))
+                .where(F.col("_r") == 1).drop("_r", "batch_id"))
 
     def apply(self, orders: DataFrame, batch_id: int) -> DataFrame:
         """Signed deltas of this batch's valid orders; written, then read back."""
@@ -75,9 +63,8 @@ class FirstWinsLedger:
             changed = ranked.where((F.col("_r") == 1) & ~F.col("_old")).select(*CONTRIBUTION)
             retracted = ranked.where(F.col("_old") & F.col("_moved")).select(*CONTRIBUTION)
         folder = f"{self.winners}/batch_id={batch_id}"
-        (changed.withColumn("day", F.to_date("created_at")).write.mode("overwrite")
-         .partitionBy("day").parquet(folder))
-        won = self.spark.read.parquet(folder).drop("day")
+        changed.write.mode("overwrite").parquet(folder)
+        won = self.spark.read.parquet(folder)
         deltas = won.withColumn("sign", F.lit(1))
         if retracted is not None:
             deltas = deltas.unionByName(retracted.withColumn("sign", F.lit(-1)))

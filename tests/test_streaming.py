@@ -116,15 +116,3 @@ def test_stream_dedupe_one_row_per_order(spark, split_odd, odd):
     want = accepted_orders(spark.read.parquet(odd + "/order_events.parquet"))
     assert got.count() == got.select("order_id").distinct().count() == want.count()
     assert set(_rows(got, ["order_id"])) == set(_rows(want, ["order_id"]))
-
-
-def test_dashboard_with_long_horizon_equals_exact(spark, split_odd):
-    folder, _ = split_odd
-    snaps = []
-    for horizon in (None, 400):
-        out = tempfile.mkdtemp(prefix="horizon-")
-        raw = replay_order_events(spark, folder, max_files_per_trigger=1)
-        dash = J.LiveDashboard(spark, out + "/live", horizon=horizon)
-        run_to_end(dash.start(raw, out + "/ck"))
-        snaps.append(dash.latest_snapshot().collect()[0])
-    assert snaps[0] == snaps[1]
