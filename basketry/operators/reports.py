@@ -105,24 +105,34 @@ def _shares(per: DataFrame, within: tuple[str, ...], name: str) -> DataFrame:
         .drop("_whole")
 
 
+def _revenue_by_category(star: Star, per: DataFrame, *by: str) -> DataFrame:
+    """Revenue per ``by`` and category from rows already summed per product.
+
+    Summing first leaves few rows of any one product to join.
+    """
+    whole = F.sum("revenue").cast(per.schema["revenue"].dataType)
+    named = per.join(star.dim_product.select("product_id", "category"), "product_id", "left")
+    return named.groupBy(*by, "category").agg(whole.alias("revenue"))
+
+
 def category_share(star: Star) -> DataFrame:
     """Each category's share of total revenue (null category is a group)."""
-    per = star.with_product(star.fact).groupBy("category").agg(revenue())
+    per = _revenue_by_category(star, star.fact.groupBy("product_id").agg(revenue()))
     return _shares(per, (), "share").select("category", "revenue", "share")
 
 
 def daily_revenue_by_category(star: Star) -> DataFrame:
     """Revenue per (day, category) and its share of the day's revenue."""
-    f = star.with_product(star.fact)
-    per = f.groupBy(utc_day(F.col("order_ts")).alias("day"), "category").agg(revenue())
+    daily = star.fact.groupBy(utc_day(F.col("order_ts")).alias("day"), "product_id").agg(revenue())
+    per = _revenue_by_category(star, daily, "day")
     return _shares(per, ("day",), "share_of_day").select(
         "day", "category", "revenue", "share_of_day")
 
 
 def category_share_by_country(star: Star) -> DataFrame:
     """Revenue per (country, category) and its share of the country's revenue."""
-    f = star.with_product(star.with_customer(star.fact))
-    per = f.groupBy("country", "category").agg(revenue())
+    sold = star.with_customer(star.fact).groupBy("country", "product_id").agg(revenue())
+    per = _revenue_by_category(star, sold, "country")
     return _shares(per, ("country",), "share").select("country", "category", "revenue", "share")
 
 
@@ -177,9 +187,10 @@ def top_products_report(star: Star, k: int = 10) -> DataFrame:
            .where(F.col("revenue").isNotNull()))
     top = per.orderBy(F.desc("revenue"), "product_id").limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("revenue"), "product_id"))
-    ranked = top.select(rank.cast("int").alias("rank"), "product_id", "revenue", "quantity")
-    # The left side holds at most k rows, so broadcasting it is bounded.
-    return (F.broadcast(ranked).join(star.dim_product, "product_id", "left")
+    ranked = top.select(rank.cast("int").alias("rank"), "product_id", "revenue", "quantity").checkpoint()
+    # Both broadcasts hold at most k rows.
+    named = star.dim_product.join(F.broadcast(ranked.select("product_id")), "product_id", "left_semi")
+    return (ranked.join(F.broadcast(named), "product_id", "left")
             .select("rank", "product_id", "product_name", "category", "revenue", "quantity"))
 
 
@@ -192,9 +203,8 @@ def top_products_by_country(star: Star, k: int = 10) -> DataFrame:
 
 def top_products_by_category(star: Star, k: int = 10) -> DataFrame:
     """Top ``k`` product ids by revenue within each category, with names."""
-    f = star.with_product(star.fact.where(F.col("product_id").isNotNull()))
-    per = f.groupBy("category", "product_id").agg(
-        revenue(), F.first("product_name").alias("product_name"))
+    sold = star.fact.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(revenue())
+    per = sold.join(star.dim_product, "product_id", "left")
     return _top_per_group(per, "category", k).select(
         "category", "rank", "product_id", "product_name", "revenue")
 
