@@ -55,10 +55,12 @@ def scan_lake(spark: SparkSession, path: str, start: dt.datetime | None = None,
     With both bounds only the window's day folders are listed and read
     (``basePath`` keeps ``order_date`` as a column); the ``order_ts`` bounds
     are pushed to the Parquet reader.  Open bounds fall back to partition
-    pruning on ``order_date``.
+    pruning on ``order_date``, and so does a lake that a stream wrote: only
+    the sink's log, read from the root folder, tells which files count.
     """
     schema = T.StructType(LAKE_LINE.fields + [T.StructField("order_date", T.DateType())])
-    if start is not None and end is not None:
+    streamed = path_exists(spark, f"{path}/_spark_metadata")
+    if start is not None and end is not None and not streamed:
         days = [start.date() + dt.timedelta(days=i)
                 for i in range((end.date() - start.date()).days + 1)]
         folders = [f"{path}/order_date={d.isoformat()}" for d in days]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -11,6 +14,7 @@ import pytest
 from basketry.operators import metrics as M
 from basketry.operators.orders import accepted_orders
 from basketry.operators.parse import lake_lines
+from basketry.sources.lake import scan_lake, stream_lake
 from basketry.sources.tables import replay_order_events
 from basketry.streaming import jobs as J
 from basketry.streaming.runner import run_to_end
@@ -116,3 +120,16 @@ def test_stream_dedupe_one_row_per_order(spark, split_odd, odd):
     want = accepted_orders(spark.read.parquet(odd + "/order_events.parquet"))
     assert got.count() == got.select("order_id").distinct().count() == want.count()
     assert set(_rows(got, ["order_id"])) == set(_rows(want, ["order_id"]))
+
+
+def test_lake_scan_ignores_files_the_stream_never_committed(spark, odd):
+    out = tempfile.mkdtemp(prefix="lake-")
+    stream_lake(lake_lines(replay_order_events(spark, odd)), out + "/lake", out + "/checkpoint").awaitTermination()
+    day = sorted(glob.glob(out + "/lake/order_date=2*"))[-1]
+    start = dt.datetime.fromisoformat(day.split("=")[1]).replace(tzinfo=dt.timezone.utc)
+    window = start, start + dt.timedelta(days=1)
+    before = scan_lake(spark, out + "/lake", *window).count()
+    written = glob.glob(day + "/*.parquet")[0]
+    shutil.copy(written, day + "/part-99999-left-behind.snappy.parquet")
+    assert before > 0
+    assert scan_lake(spark, out + "/lake", *window).count() == before
