@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from basketry.llm.jaccard_join import join_similar
 from basketry.llm.license_scan import PHRASES, scan_licenses
 from basketry.llm.packing import pack_texts
+from basketry.llm.product_search import highest_products, whole_numbers
 from basketry.llm.secret_scan import KINDS, scan_secrets
 from basketry.llm.sentencepiece_codec import recode_pieces
+from basketry.llm.token_alignment import align_tokenizers
 from basketry.llm.token_counts import token_counts
 from basketry.llm.toxicity import score_toxicity
 from basketry.llm.vector_dedup import link_vectors
 
-WORD_VOCABULARY, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
+WORD_VOCABULARY, BYTE_VOCABULARY, PIECE_MODEL = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +106,14 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near duplicates among all documents: links, and the class that links join each document to."""
     return join_similar(documents(spark, folder))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary fall together in every document."""
+    return align_tokenizers(documents(spark, folder), vocabulary(BYTE_VOCABULARY), vocabulary(PIECE_MODEL))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings of highest inner product for every fiftieth one, on components cut to 1/256."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", whole_numbers(F.col("embedding")).alias("vector"))
+    return highest_products(vectors.where("vec_id % 50 = 0").withColumnRenamed("vec_id", "query_id"), vectors)
