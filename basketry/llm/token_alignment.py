@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from basketry.llm.chunk_ids import slices
 from basketry.llm.word_bpe import byte_symbols
@@ -20,6 +21,8 @@ from basketry.session import run_folder
 
 #: Id pairs that are sent whole to every executor, at most.
 BROADCAST_PAIRS = 500_000
+#: How byte-level vocabularies split a text before they merge.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, "
            "links array<struct<pair: long, times: int>>")
 
@@ -31,12 +34,14 @@ class TwoTokenizers:
     """
 
     def __init__(self, byte_level: str, pieces: str):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.a, self.b = Tokenizer.from_file(byte_level), SentencePieceProcessor(model_file=pieces)
-        self.a.encode_special_tokens = True
-        byte = {c: i for i, c in enumerate(byte_symbols())}
-        self.a_bytes = [bytes(map(byte.__getitem__, self.a.id_to_token(i))) for i in range(self.a.get_vocab_size())]
+        with open(byte_level, encoding="utf-8") as f:
+            spec = json.load(f)
+        byte, vocab = {c: i for i, c in enumerate(byte_symbols())}, spec["model"]["vocab"]
+        special = {t["id"] for t in spec["added_tokens"]}
+        self.a_bytes = [bytes(map(byte.__getitem__, t)) for t in sorted(vocab, key=vocab.get)]
+        # Ids follow the order of merges, so they serve as ranks.
+        self.a = Encoding("byte_level", pat_str=SPLIT, mergeable_ranks={b: i for i, b in enumerate(self.a_bytes) if i not in special}, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=pieces)
         piece = lambda i: bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
         self.b_bytes = [piece(i) for i in range(self.b.get_piece_size())]
         self.a_sizes, self.b_sizes = (np.fromiter(map(len, x), np.int64, len(x)) for x in (self.a_bytes, self.b_bytes))
@@ -46,7 +51,7 @@ class TwoTokenizers:
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of each text by A and by B; both empty where either doesn't give back the text's bytes."""
         spaced = [" " + t if t else "" for t in texts]
-        a = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
+        a = [self.a.encode_ordinary(t) for t in spaced]
         b = self.b.encode(texts, num_threads=1)
         for i, text in enumerate(spaced):
             data = text.encode()
@@ -81,7 +86,7 @@ def align(texts: list[str], both: TwoTokenizers) -> tuple[np.ndarray, list[str],
     """Counts (tokens by A and B, groups), digest of the groups, and links with their number, for each text."""
     a_lists, b_lists = both.encode(texts)
     sizes = np.array([[len(a), len(b)] for a, b in zip(a_lists, b_lists)], np.int64)
-    a, b = (np.fromiter((i for ids in lists for i in ids), np.int64, n) for lists, n in zip((a_lists, b_lists), sizes.sum(0)))
+    a, b = (np.fromiter(chain.from_iterable(lists), np.int64, n) for lists, n in zip((a_lists, b_lists), sizes.sum(0)))
     a_group, b_group = last_of_groups(np.cumsum(both.a_sizes[a]), np.cumsum(both.b_sizes[b]))
     a_last = np.flatnonzero(a_group == np.arange(len(a)))
     b_last = np.flatnonzero(np.diff(b_group, append=-1))

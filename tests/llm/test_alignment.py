@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -68,3 +69,11 @@ def test_long_chains_end_in_one_group():
     a, b = np.append(np.arange(1, 2 * n, 2), 2 * n), np.arange(2, 2 * n + 1, 2)
     left, right = last_of_groups(a, b)
     assert (left == n).all() and (right == n).all()
+
+
+def test_byte_level_ids_are_those_of_the_library():
+    both, library, rnd = token_alignment.two_tokenizers(*FILES), Tokenizer.from_file(FILES[0]), random.Random(1)
+    library.encode_special_tokens = True
+    texts = [f"a{chr(c)}1{chr(c)} {chr(c)}." for c in range(0, 0x110000, 61) if not 0xD800 <= c < 0xE000]
+    texts += ["".join(rnd.choices(" \n\t\u3000'sdtmlre19.,é日😀\x85", k=rnd.randint(1, 30))) for _ in range(20_000)]
+    assert [e.ids for e in library.encode_batch(texts, add_special_tokens=False)] == list(map(both.a.encode_ordinary, texts))
