@@ -29,84 +29,95 @@ class Limits:
     loss_tokens: int = 4096
 
 
+#: A piece of an example: its key, first token, length and the example's first loss-bearing token.
+Piece = tuple[int, int, int, int]
+
+
 class Packer:
     """Places pieces of examples by the dot-product heuristic of vector bin packing.
 
-    Of the pieces that fit all limits, the one goes next whose needs point most the way of
-    what the sequence has left.  When none fits, the largest one is cut to fill it.
-    ``examples`` are (key, ids, tokens before the first loss-bearing one).
+    Of the pieces that fit all limits, one of those goes next whose needs point most the way of
+    what the sequence has left.  When none fits, the largest one is cut to fill it.  Pieces of
+    equal needs are looked at as one, so many short examples cost no more than a few.
     """
 
     def __init__(self, limits: Limits, first_id: int):
         self.limits, self.next_id = limits, first_id
         self.all = np.array(astuple(limits), float)
+        self.waiting: dict[tuple[int, int], list[Piece]] = {}
+        self.tokens = 0
 
-    def pieces(self, key: int, size: int, prompt: int) -> np.ndarray:
-        """Rows (example, start, length, first loss-bearing token), none longer than a sequence takes."""
+    def add(self, key: int, size: int, prompt: int) -> None:
+        """Let an example wait in pieces that a sequence can take whole."""
         step = min(self.limits.tokens, self.limits.loss_tokens) if prompt < size else self.limits.tokens
-        starts = np.arange(0, size, step)
-        return np.stack([np.full_like(starts, key), starts, np.minimum(step, size - starts), np.full_like(starts, prompt)], 1)
-
-    def loss(self, rows: np.ndarray) -> np.ndarray:
-        """Loss-bearing tokens of pieces."""
-        return np.maximum(0, rows[:, 1] + rows[:, 2] - np.maximum(rows[:, 1], rows[:, 3]))
-
-    def place(self, rows: np.ndarray, last: bool) -> tuple[list[tuple[int, int, int, int, int]], np.ndarray]:
-        """Pack pieces; returns (example, start, length, sequence, offset) and the pieces held back.
-
-        Unless these are a task's last pieces, those of a sequence that isn't full wait.  The
-        last pieces end in sequences cut to powers of two, which need no padding.
-        """
-        placed = []
-        full = rows[:, 2] == self.limits.tokens
-        for key, start, size, _ in rows[full].tolist():
-            placed.append((key, start, size, self.next_id, 0))
-            self.next_id += 1
-        rows = rows[~full]
-        while len(rows):
-            rest = int(rows[:, 2].sum())
-            if rest < self.limits.tokens and not last:
+        for start in range(0, size, step):
+            self.put((key, start, min(step, size - start), prompt))
+
+    def put(self, piece: Piece) -> None:
+        _, start, size, prompt = piece
+        loss = max(0, start + size - max(start, prompt))
+        self.waiting.setdefault((size, loss), []).append(piece)
+        self.tokens += size
+
+    def fill(self, needs: np.ndarray, room: int) -> list[tuple[Piece, int]]:
+        """Take waiting pieces for one sequence, each with its offset; ``needs`` lists theirs without repeats."""
+        left, offset, taken = np.array([room, *self.all[1:]]), 0, []
+        weights, stock = needs / self.all, np.ones(len(needs), bool)
+        while left[0] > 0 and left[1] > 0 and stock.any():
+            fits = stock & (needs <= left).all(1)
+            best = int(np.where(fits, weights @ (left / self.all), -1).argmax())
+            if not fits[best]:
+                best = int(np.where(stock, needs[:, 0], -1).argmax())
+            length, loss = int(needs[best, 0]), int(needs[best, 2])
+            size = int(min(left[0], length - max(0, loss - left[2])))
+            if size <= 0:
                 break
-            # Short of a full sequence, the largest power of two is filled.
-            room = self.limits.tokens if rest >= self.limits.tokens else 1 << rest.bit_length() - 1
-            left, offset, taken = np.array([room, *self.all[1:]]), 0, []
-            needs = np.stack([rows[:, 2], np.ones(len(rows)), self.loss(rows)], 1).astype(float)
-            while left[0] > 0 and left[1] > 0:
-                fits = (needs <= left).all(1)
-                if fits.any():
-                    best = int(np.where(fits, (needs / self.all) @ (left / self.all), -1).argmax())
-                    size = int(needs[best, 0])
-                else:
-                    best = int(np.where(needs[:, 1] == 1, needs[:, 0], 0).argmax())
-                    size = int(min(left[0], needs[best, 0] - max(0, needs[best, 2] - left[2])))
-                    if needs[best, 1] != 1 or size <= 0:
-                        break
-                key, start, length, prompt = rows[best].tolist()
-                taken.append((key, start, size, self.next_id, offset))
-                offset += size
-                left -= (size, 1, max(0, start + size - max(start, prompt)))
-                rows[best] = key, start + size, length - size, prompt
-                needs[best] = length - size, 1 if length > size else np.inf, self.loss(rows[best:best + 1])[0]
-            placed += taken
+            shelf = self.waiting[length, loss]
+            key, start, _, prompt = shelf.pop()
+            self.tokens -= length
+            stock[best] = bool(shelf)
+            if size < length:
+                self.put((key, start + size, length - size, prompt))
+            taken.append(((key, start, size, prompt), offset))
+            offset += size
+            left -= (size, 1, max(0, start + size - max(start, prompt)))
+        return taken
+
+    def place(self, last: bool) -> list[tuple[int, int, int, int, int]]:
+        """Pack what waits; returns (example, start, length, sequence, offset).
+
+        Unless these are a task's last pieces, less than a full sequence goes on waiting.  A
+        sequence that its limits or the last pieces leave short ends at a power of two, which
+        needs no padding, and gives back the rest.
+        """
+        placed, whole = [], self.limits.tokens
+        while self.tokens >= (1 if last else whole):
+            self.waiting = {need: shelf for need, shelf in self.waiting.items() if shelf}
+            needs = np.array([(size, 1, loss) for size, loss in self.waiting], float)
+            taken = self.fill(needs, min(whole, self.tokens))
+            size = sum(piece[2] for piece, _ in taken)
+            keep = size if size == whole else 1 << size.bit_length() - 1
+            for (key, start, length, prompt), offset in taken:
+                kept = min(length, keep - offset)
+                if kept > 0:
+                    placed.append((key, start, kept, self.next_id, offset))
+                if kept < length:
+                    self.put((key, start + max(kept, 0), length - max(kept, 0), prompt))
             self.next_id += 1
-            rows = rows[rows[:, 2] > 0]
-        return placed, rows
+        return placed
 
 
 def pack_batches(batches: Iterator[pa.RecordBatch], limits: Limits) -> Iterator[pa.RecordBatch]:
     """Pack the examples of one task: batches of doc_id, ids and prompt."""
     packer = Packer(limits, TaskContext.get().partitionId() << 40)
     held: dict[int, tuple[int, bytes]] = {}
-    waiting, rows, count, tokens = np.empty((0, 4), np.int64), [], 0, 0
+    count = 0
 
     def flush(last: bool) -> Iterator[pa.RecordBatch]:
-        nonlocal waiting, rows, tokens
-        placed, waiting = packer.place(np.concatenate([waiting, *rows]), last)
-        rows, tokens = [], 0
-        if placed:
+        if placed := packer.place(last):
             out = [(held[k][0], s, held[k][1][4 * s:4 * (s + n)], len(held[k][1]) // 4, q, o) for k, s, n, q, o in placed]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), PIECES)], schema=PIECES)
-        for k in held.keys() - set(waiting[:, 0].tolist()):
+        for k in held.keys() - {piece[0] for shelf in packer.waiting.values() for piece in shelf}:
             del held[k]
 
     for batch in batches:
@@ -114,10 +125,9 @@ def pack_batches(batches: Iterator[pa.RecordBatch], limits: Limits) -> Iterator[
         flat, ends = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
         for doc, start, end, prompt in zip(docs.to_pylist(), ends, ends[1:], prompts.to_pylist()):
             held[count] = doc, flat[start:end].tobytes()
-            rows.append(packer.pieces(count, end - start, prompt or 0))
-            tokens += end - start
+            packer.add(count, end - start, prompt or 0)
             count += 1
-            if tokens >= WINDOW_TOKENS:
+            if packer.tokens >= WINDOW_TOKENS:
                 yield from flush(False)
     yield from flush(True)
 

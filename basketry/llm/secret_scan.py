@@ -76,16 +76,17 @@ def mask_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     Overlapping spans are masked as one.  ``doc_id`` must be unique.
     """
     zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    text = F.col("doc.text")
 
     def step(state: Column, s: Column) -> Column:
-        gap = F.substr(F.col("text"), state["at"] + 1, s["start"] - state["at"])
+        gap = F.substr(text, state["at"] + 1, s["start"] - state["at"])
         fresh = (s["start"] >= state["at"]) & (s["stop"] > s["start"])
         return F.struct(F.greatest(state["at"], s["stop"]).alias("at"),
                         F.when(fresh, F.concat(state["parts"], F.array(gap, F.lit("[secret]")))).otherwise(state["parts"]).alias("parts"))
 
-    done = F.aggregate("secret_spans", zero, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(F.col("text"), s["at"] + 1)))
-    spans = scan_secrets(docs, scope).where(F.size("spans") > 0).withColumnsRenamed({"doc_id": "secret_doc", "spans": "secret_spans"})
-    spans = sent_if_small(spans)
-    joined = docs.join(spans, F.col("doc_id") == F.col("secret_doc"), "left")
-    masked = F.when(F.col("secret_spans").isNotNull(), done).otherwise(F.col("text"))
-    return joined.select(*(masked.alias("text") if c == "text" else F.col(c) for c in docs.columns))
+    done = F.aggregate("spans", zero, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(text, s["at"] + 1)))
+    spans = sent_if_small(scan_secrets(docs, scope).where(F.size("spans") > 0))
+    # Whole rows travel as one column, so no name of theirs can clash.
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("doc"))
+    masked = F.when(F.col("spans").isNotNull(), done).otherwise(text).alias("text")
+    return rows.join(spans, "doc_id", "left").select(*(masked if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

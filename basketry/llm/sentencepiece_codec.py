@@ -16,8 +16,9 @@ from basketry.llm.merging import MergeTable, merge_words
 
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
-#: Stands between chunks; Unicode reserves it, so no text holds it.
-EDGE = "\U0010ffff"
+#: A line break stands between chunks.  One of the text is written as a chunk that can't occur
+#: otherwise, for spaces only begin a chunk.
+EDGE, BREAK = "\n", "n" + SPACE
 
 
 class PieceCodec:
@@ -60,12 +61,12 @@ class PieceCodec:
         if not text:
             return ""
         if "  " in text or text[0] == " " or SPACE in text:
-            return EDGE.join(self.cut.findall(SPACE + text.replace(" ", SPACE)))
-        return (" " + text).replace("\n", f"{EDGE}\n{EDGE}").replace(" ", EDGE + SPACE)
+            return EDGE.join(BREAK if c == "\n" else c for c in self.cut.findall(SPACE + text.replace(" ", SPACE)))
+        return (" " + text).replace("\n", EDGE + BREAK + EDGE).replace(" ", EDGE + SPACE)
 
     def learn(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of new chunks, one after the other, and how many each has."""
-        filled = [c for c in chunks if c]
+        filled = ["\n" if c == BREAK else c for c in chunks if c]
         codes = np.frombuffer("".join(filled).encode("utf-32-le"), np.uint32)
         ids = self.char[codes]
         plain = ids >= 0
