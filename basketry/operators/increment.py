@@ -37,6 +37,19 @@ from basketry.sources.fs import path_exists
 ATTRIBUTES = ("country", "product_name", "category")
 
 
+def candidates(lines: DataFrame) -> DataFrame:
+    """What each line says about its customer and its product: ``kind, key, a, b, order_ts``."""
+    cust = (lines.where(F.col("customer_id").isNotNull())
+            .select(F.lit("customer").alias("kind"), F.col("customer_id").alias("key"),
+                    F.col("country").alias("a"), F.lit(None).cast("string").alias("b"),
+                    "order_ts"))
+    prod = (lines.where(F.col("product_id").isNotNull())
+            .select(F.lit("product").alias("kind"), F.col("product_id").alias("key"),
+                    F.col("product_name").alias("a"), F.col("category").alias("b"),
+                    "order_ts"))
+    return cust.unionByName(prod)
+
+
 class StarLoader:
     """Keeps a fact folder and versioned dimensions under ``root``."""
 
@@ -80,18 +93,11 @@ class StarLoader:
         write.  The winner is the greatest (order_ts, attributes): the newest
         line, ties broken as in the full build.
         """
-        cust = (lines.where(F.col("customer_id").isNotNull())
-                .select(F.lit("customer").alias("kind"), F.col("customer_id").alias("key"),
-                        F.col("country").alias("a"), F.lit(None).cast("string").alias("b"),
-                        "order_ts"))
-        prod = (lines.where(F.col("product_id").isNotNull())
-                .select(F.lit("product").alias("kind"), F.col("product_id").alias("key"),
-                        F.col("product_name").alias("a"), F.col("category").alias("b"),
-                        "order_ts"))
-        rows = cust.unionByName(prod)
-        old = self.dimension("dimensions")
-        if old is not None:
-            rows = rows.unionByName(old)
+        rows, old = candidates(lines), self.dimension("dimensions")
+        self._commit_dimensions(rows if old is None else rows.unionByName(old))
+
+    def _commit_dimensions(self, rows: DataFrame) -> None:
+        """Write the greatest candidate of each key as the new dimension state."""
         merged = rows.groupBy("kind", "key").agg(
             F.max(F.struct("order_ts", "a", "b")).alias("w")).select(
             "kind", "key", "w.a", "w.b", "w.order_ts")

@@ -11,6 +11,7 @@ from basketry.functions.money import to_decimal
 from basketry.operators import quality as Q
 from basketry.operators import reports as R
 from basketry.operators import star as ST
+from basketry.operators.hourly import HourlyLoader
 from basketry.operators.star import Star
 from basketry.schemas import FACT_COLUMNS, LAKE_COLUMNS
 from basketry.session import ensure_utc, run_folder, shared_root
@@ -76,6 +77,24 @@ def load_star_increment(spark: SparkSession, folder: str) -> DataFrame:
     return loader.fact()
 
 
+def load_star_hourly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Backfill all but the lake's last day, then load that day hour by hour, and its first hour again.
+
+    ``root`` names the folder that keeps fact and dimensions; each load finds there all it needs.
+    """
+    ensure_utc(spark)
+    lake, root = read_lake(spark, folder), root or run_folder(spark, "load_star_hourly") + "/star"
+    first, last = lake.agg(F.date_trunc("hour", F.min("order_ts")), F.date_trunc("day", F.max("order_ts"))).first()
+    if first is None:
+        return Star(lake).fact_with_date()
+    first, last = (t.astimezone(dt.timezone.utc) for t in (first, last))
+    hours = [last + dt.timedelta(hours=h) for h in range(25)]
+    for start, end in [(min(first, last), last), *zip(hours, hours[1:]), (hours[0], hours[1])]:
+        window = lake.where((F.col("order_ts") >= F.lit(start)) & (F.col("order_ts") < F.lit(end)))
+        HourlyLoader(spark, root).load(window, start, end)
+    return HourlyLoader(spark, root).fact()
+
+
 def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension: each customer's country from their latest order line."""
     return _star(spark, folder).dim_customer

@@ -15,10 +15,11 @@ from basketry.functions.timefmt import minute_label
 from basketry.operators.store import max_store_id
 from basketry.schemas import LAKE_COLUMNS
 from basketry.session import ensure_utc, run_folder
-from basketry.sources.tables import read_table, replay_order_events
+from basketry.sources.lake import OrderLake
+from basketry.sources.tables import read_lake, read_table, replay_order_events
 from basketry.streaming import jobs as J
 from basketry.streaming.state import revenue_total
-from basketry.streaming.runner import batch_ids, run_to_end
+from basketry.streaming.runner import batch_ids, run_to_end, stop_after_batch
 
 ORDER_OUT = ("order_id", "customer_id", "country", "currency", "total_amount",
              "created_at", "partition", "offset")
@@ -36,6 +37,22 @@ def stream_orders_to_lake(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(root + "/lake").select(*LAKE_COLUMNS)
 
 
+def extend_order_lake(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+    """The lake job as a lasting service: history and streamed lines in one lake folder.
+
+    ``lake`` names the folder; it takes in the history when new and keeps the job's checkpoint, so a
+    further run only adds what the stream has brought since.  The job stops once on the way and
+    starts again.
+    """
+    ensure_utc(spark)
+    kept = OrderLake(spark, lake or run_folder(spark, "extend_order_lake"))
+    kept.add(read_lake(spark, folder), sequence=1)
+    records = replay_order_events(spark, folder, max_files_per_trigger=1)
+    stop_after_batch(kept.follow(records, {"processingTime": "0 seconds"}))
+    run_to_end(kept.follow(records))
+    return kept.scan().select(*LAKE_COLUMNS)
+
+
 def stream_validate_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The ingest gate: valid orders to one folder, rejected records with reasons to a
     quarantine; returns the quarantine.

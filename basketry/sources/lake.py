@@ -7,6 +7,7 @@ a time-bounded read prunes whole folders before any file is opened.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.functions.timefmt import utc_day
-from basketry.sources.fs import path_exists
+from basketry.operators.parse import lake_lines
 from basketry.schemas import LAKE_COLUMNS, LAKE_LINE
+from basketry.sources import store as versions
+from basketry.sources.fs import path_exists
 
 
 def with_order_date(lines: DataFrame) -> DataFrame:
@@ -77,3 +80,39 @@ def scan_lake(spark: SparkSession, path: str, start: dt.datetime | None = None,
         df = df.where((F.col("order_date") <= F.lit(end.date()))
                       & (F.col("order_ts") < F.lit(end)))
     return df.select(*LAKE_COLUMNS, "order_date")
+
+
+class OrderLake:
+    """A lasting lake folder: batches of lines and the order stream, read as one table.
+
+    * ``batches``: lines added in batch, each batch visible once all of it is written;
+    * ``streamed``: lines that the lake job appends, visible once the sink's log names them;
+    * ``checkpoint``: how far the job has read, so a new start goes on from there.
+
+    Everything lies under ``path``, so a new process needs nothing else.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def add(self, lines: DataFrame, sequence: int | None = None) -> None:
+        """Add a batch of lines.  With a ``sequence`` the batch of that number is added only once."""
+        root = f"{self.path}/batches"
+        number = versions.next_sequence(self.spark, root) if sequence is None else sequence
+        name = versions.commit_name(number, "batch")
+        if not versions.is_committed(self.spark, root, name):
+            days = with_order_date(lines).hint("rebalance", "order_date")
+            versions.commit(self.spark, root, name, {"lines": days}, partition_by=("order_date",))
+
+    def follow(self, records: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        """Append the lines of streamed order records, from where the last start stopped."""
+        return stream_lake(lake_lines(records), f"{self.path}/streamed", f"{self.path}/checkpoint", trigger)
+
+    def scan(self, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+        """All lines with ``start <= order_ts < end``, with their ``order_date``; see :func:`scan_lake`."""
+        parts = versions.current_folders(self.spark, f"{self.path}/batches", "lines")
+        if path_exists(self.spark, f"{self.path}/streamed/_spark_metadata"):
+            parts.append(f"{self.path}/streamed")
+        if not parts:
+            return with_order_date(self.spark.createDataFrame([], LAKE_LINE))
+        return reduce(DataFrame.unionByName, (scan_lake(self.spark, p, start, end) for p in parts))

@@ -54,7 +54,6 @@ def read_order_stream(spark: SparkSession, fmt: str = "kafka", options: dict | N
 def replay_order_events(spark: SparkSession, folder: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored ``order_events`` table of ``folder`` read as a stream."""
-    opts = {"pathGlobFilter": "order_events*.parquet"}
-    if max_files_per_trigger:
-        opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    return read_order_stream(spark, "parquet", opts, folder)
+    opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    # The pattern takes the table as one file, as several and as a folder of files.
+    return read_order_stream(spark, "parquet", opts, f"{folder.rstrip('/')}/order_events*.parquet")

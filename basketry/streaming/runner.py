@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -22,6 +24,15 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def stop_after_batch(query: StreamingQuery) -> None:
+    """Stop a continuous query once it has done a micro-batch or found nothing to do."""
+    while query.isActive and not query.recentProgress:
+        time.sleep(0.1)
+    query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
     """Batch ids of the ``batch_id=<n>`` folders under ``path`` that hold a
     completed write."""
