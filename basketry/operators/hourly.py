@@ -44,8 +44,11 @@ class HourlyLoader(StarLoader):
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def load(self, window_lake: DataFrame, start: dt.datetime, end: dt.datetime) -> None:
-        """Load the lake rows of [start, end), two whole UTC hours (already filtered to it)."""
+    def load(self, window_lake: DataFrame, start: dt.datetime, end: dt.datetime) -> set[dt.date]:
+        """Load the lake rows of [start, end), two whole UTC hours (already filtered to it).
+
+        Returns the days of the fact that it wrote.
+        """
         first, last = (F.lit(t.astimezone(dt.timezone.utc).replace(tzinfo=None)) for t in (start, end))
         day = utc_day(F.col("order_ts"))
         hour = F.when((day >= first) & (F.date_add(day, 1) <= last), WHOLE).otherwise(F.hour("order_ts"))
@@ -53,8 +56,7 @@ class HourlyLoader(StarLoader):
         lines = self._staged("lines", fact.withColumns({"order_date": day, "order_hour": hour}))
         if not path_exists(self.spark, self.fact_path):
             self._merge_dimensions(lines)
-            self._replace(lines)
-            return
+            return self._replace(lines)
         held = self.spark.read.schema(lines.schema).parquet(self.fact_path)
         near = (F.col("order_date") >= F.to_date(first)) & (F.col("order_date") <= F.to_date(last))
         inside = near & (F.col("order_ts") >= first) & (F.col("order_ts") < last)
@@ -64,8 +66,7 @@ class HourlyLoader(StarLoader):
         parts = self._staged("parts", held.where(inside).select(*PART).unionByName(moved.select(*PART)).distinct())
         if parts.isEmpty():
             self._merge_dimensions(lines)
-            self._replace(lines)
-            return
+            return self._replace(lines)
 
         touched = held.join(F.broadcast(parts), list(PART), "left_semi")
         stay = touched.where(~inside).join(moved.select("order_id").distinct(), "order_id", "left_anti").select(*held.columns)
@@ -74,9 +75,11 @@ class HourlyLoader(StarLoader):
         rest = candidates(held.join(F.broadcast(parts), list(PART), "left_anti")).join(gone, ["kind", "key"], "left_semi")
         known = self.dimension("dimensions").join(gone, ["kind", "key"], "left_anti")
         self._commit_dimensions(candidates(now).unionByName(known).unionByName(rest))
-        self._replace(now)
+        days = self._replace(now)
         for date, hour in parts.join(now.select(*PART).distinct(), list(PART), "left_anti").collect():
             now.limit(0).drop(*PART).write.mode("overwrite").parquet(f"{self.fact_path}/order_date={date}/order_hour={hour}")
+            days.add(date)
+        return days
 
     @staticmethod
     def _also_held(others: DataFrame, lines: DataFrame) -> DataFrame:
@@ -84,7 +87,8 @@ class HourlyLoader(StarLoader):
         arrived = lines.where(F.col("order_id").isNotNull()).select("order_id", F.col("order_ts").alias("arrived")).distinct()
         return others.select("order_id", "order_ts", *PART).join(arrived, "order_id").distinct()
 
-    def _replace(self, rows: DataFrame) -> None:
-        """Write the partitions of ``rows`` anew; others stay."""
+    def _replace(self, rows: DataFrame) -> set[dt.date]:
+        """Write the partitions of ``rows`` anew; others stay.  Returns their days."""
         (rows.hint("rebalance", *PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PART).parquet(self.fact_path))
+        return {r.order_date for r in rows.select("order_date").distinct().collect()}

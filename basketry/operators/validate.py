@@ -48,6 +48,18 @@ def validate_orders(raw: DataFrame) -> DataFrame:
     )
 
 
+def sorted_records(raw: DataFrame) -> DataFrame:
+    """All records with ``valid``, ``valid_strict`` and ``reasons``, in one pass.
+
+    ``rejected`` tells those that fail the strict policy; only they keep their
+    key and payload.
+    """
+    checked = check_records(raw).withColumn("rejected", ~F.col("valid_strict"))
+    kept = [F.when(F.col("rejected"), F.col(c)).alias(c) if c in ("key", "value") else F.col(c)
+            for c in raw.columns]
+    return checked.select(*kept, "valid", "valid_strict", "reasons", "rejected")
+
+
 def rejected_records(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Records that fail validation, as received, with their reasons.
 

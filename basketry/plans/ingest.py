@@ -31,13 +31,15 @@ def flatten_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Validity of every distinct record under both currency policies; rejected records are
-    written to a folder of their own, payload and reasons included.
+    """Validity of every distinct record under both currency policies.
+
+    Records are checked and written once; the folder ``rejected=true`` holds those that fail, with
+    payload and reasons.
     """
     ensure_utc(spark)
-    raw = read_order_events(spark, folder)
-    V.rejected_records(raw, strict=True).write.parquet(run_folder(spark, "validate_orders") + "/rejected")
-    return V.validate_orders(raw)
+    out = run_folder(spark, "validate_orders") + "/records"
+    V.sorted_records(read_order_events(spark, folder)).write.partitionBy("rejected").parquet(out)
+    return spark.read.parquet(out).select("topic", "partition", "offset", "valid", "valid_strict", "reasons").distinct().drop("topic")
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:

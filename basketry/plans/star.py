@@ -12,11 +12,13 @@ from basketry.operators import quality as Q
 from basketry.operators import reports as R
 from basketry.operators import star as ST
 from basketry.operators.hourly import HourlyLoader
+from basketry.operators.parse import lake_lines
+from basketry.operators.upkeep import ReportUpkeep
 from basketry.operators.star import Star
 from basketry.schemas import FACT_COLUMNS, LAKE_COLUMNS
 from basketry.session import ensure_utc, run_folder, shared_root
 from basketry.sources import lake as lake_io
-from basketry.sources.tables import read_lake
+from basketry.sources.tables import read_lake, read_order_events
 from basketry.sources.warehouse import publish_star
 
 NAMESPACE = "basketry_star"
@@ -95,6 +97,20 @@ def load_star_hourly(spark: SparkSession, folder: str, root: str | None = None)
     return HourlyLoader(spark, root).fact()
 
 
+def refresh_bi_reports(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The scheduled refresh: new order lines join the lake, then the star and four BI reports follow.
+
+    ``root`` names the folder that keeps lake, star and reports; a further run with nothing new
+    changes nothing.  Here the history is taken in first and the stored stream records after it.
+    """
+    ensure_utc(spark)
+    kept = ReportUpkeep(spark, root or run_folder(spark, "refresh_bi_reports"))
+    for number, lines in enumerate((read_lake(spark, folder), lake_lines(read_order_events(spark, folder))), 1):
+        kept.lake.add(lines, sequence=number)
+        kept.refresh()
+    return kept.reports()
+
+
 def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension: each customer's country from their latest order line."""
     return _star(spark, folder).dim_customer
