@@ -46,25 +46,25 @@ def _let(name: str, value: str, body: str) -> str:
     return f"element_at(transform(array({value}), {name} -> {body}), 1)"
 
 
-# Facts about one item variant ``x``, computed once per item.
-ITEM_FACTS = (
+# Facts about one item variant ``x``, computed once per item.  Its known fields
+# ``f`` are looked up together; they are null where ``x`` is no object.
+ITEM_FIELDS = ", ".join(f"{f}: variant" for f in (
+    "product_id", "product_name", "category", "unit_price", "quantity"))
+ITEM_FACTS = _let("f", f"try_variant_get(x, '$', 'struct<{ITEM_FIELDS}>')", (
     "named_struct("
     "'x', x, "
-    "'kind', schema_of_variant(x), "
-    "'pid', schema_of_variant(x:product_id), "
-    "'pname', schema_of_variant(x:product_name), "
-    "'cat', schema_of_variant(x:category), "
-    "'pk', schema_of_variant(x:unit_price), "
-    "'qk', schema_of_variant(x:quantity), "
-    "'ptext', try_variant_get(x, '$.unit_price', 'string'), "
-    "'price', try_variant_get(x, '$.unit_price', 'double'), "
-    "'qnum', try_variant_get(x, '$.quantity', 'bigint'), "
-    "'qtext', try_variant_get(x, '$.quantity', 'string'))"
-)
+    "'f', f, "
+    "'pid', schema_of_variant(f.product_id), "
+    "'pname', schema_of_variant(f.product_name), "
+    "'cat', schema_of_variant(f.category), "
+    "'pk', schema_of_variant(f.unit_price), "
+    "'qk', schema_of_variant(f.quantity), "
+    "'price', try_variant_get(f.unit_price, '$', 'double'), "
+    "'qnum', try_variant_get(f.quantity, '$', 'bigint'))"))
 
 PRICE_OK = (
     f"coalesce(CASE WHEN c.pk IN {INT_TYPES} OR c.pk LIKE 'DECIMAL%' THEN true "
-    f"WHEN c.pk = 'STRING' AND NOT c.ptext RLIKE '{NUMBER_TEXT}' THEN false "
+    f"WHEN c.pk = 'STRING' AND NOT try_variant_get(c.f.unit_price, '$', 'string') RLIKE '{NUMBER_TEXT}' THEN false "
     "WHEN c.pk IN ('DOUBLE', 'FLOAT', 'STRING') "
     "THEN NOT isnan(c.price) AND abs(c.price) < double('Infinity') "
     "ELSE false END, false)"
@@ -72,22 +72,23 @@ PRICE_OK = (
 
 QUANTITY_OK = (
     f"coalesce(CASE WHEN c.qk IN {INT_TYPES} THEN true "
-    "WHEN c.qk LIKE 'DECIMAL%' THEN try_variant_get(c.x, '$.quantity', 'decimal(38,18)') "
+    "WHEN c.qk LIKE 'DECIMAL%' THEN try_variant_get(c.f.quantity, '$', 'decimal(38,18)') "
     "= cast(c.qnum AS decimal(38,18)) "
-    "WHEN c.qk IN ('DOUBLE', 'FLOAT') THEN try_variant_get(c.x, '$.quantity', 'double') "
+    "WHEN c.qk IN ('DOUBLE', 'FLOAT') THEN try_variant_get(c.f.quantity, '$', 'double') "
     "= cast(c.qnum AS double) "
-    f"WHEN c.qk = 'STRING' THEN c.qtext RLIKE '{WHOLE_TEXT}' "
-    f"AND try_cast(regexp_extract(c.qtext, '{DIGITS}', 0) AS bigint) IS NOT NULL "
+    f"WHEN c.qk = 'STRING' THEN try_variant_get(c.f.quantity, '$', 'string') RLIKE '{WHOLE_TEXT}' "
+    f"AND try_cast(regexp_extract(try_variant_get(c.f.quantity, '$', 'string'), '{DIGITS}', 0) AS bigint) IS NOT NULL "
     "ELSE false END, false)"
 )
 
 QUANTITY = (
-    f"CASE WHEN c.qk = 'STRING' THEN try_cast(regexp_extract(c.qtext, '{DIGITS}', 0) AS bigint) "
+    f"CASE WHEN c.qk = 'STRING' THEN try_cast(regexp_extract(try_variant_get(c.f.quantity, '$', 'string'), '{DIGITS}', 0) AS bigint) "
     "ELSE c.qnum END"
 )
 
 ITEM_RULES = (
-    ("item is not an object", "coalesce(startswith(c.kind, 'OBJECT'), false)"),
+    # The type of a whole object lists all its fields, so only an item without an id is asked for it.
+    ("item is not an object", "c.pid IS NOT NULL OR coalesce(startswith(schema_of_variant(c.x), 'OBJECT'), false)"),
     ("item product_id is not a string", "coalesce(c.pid = 'STRING', false)"),
     ("item product_name is not a string", "coalesce(c.pname = 'STRING', false)"),
     ("item category is not a string", "coalesce(c.cat = 'STRING', false)"),
@@ -101,8 +102,7 @@ def _order_rules() -> list[tuple[str, str]]:
              for f in ("order_id", "customer_id", "country")]
     rules.append(("currency is not a string",
                   "coalesce(ck_currency = 'STRING', ck_currency IS NULL)"))
-    rules.append(("items is not an array",
-                  "coalesce(startswith(schema_of_variant(v:items), 'ARRAY'), false)"))
+    rules.append(("items is not an array", "cks IS NOT NULL"))
     for reason, cond in ITEM_RULES:
         rules.append((reason, f"NOT coalesce(exists(cks, c -> NOT ({cond})), false)"))
     rules.append((ABSENT_CURRENCY, "ck_currency IS NOT NULL"))
@@ -112,16 +112,16 @@ def _order_rules() -> list[tuple[str, str]]:
 def _reasons() -> str:
     listed = ", ".join(f"CASE WHEN NOT ({cond}) THEN '{reason}' END"
                        for reason, cond in _order_rules())
-    return (f"CASE WHEN v IS NULL OR NOT coalesce(startswith(schema_of_variant(v), 'OBJECT'), "
-            f"false) THEN array('{NOT_OBJECT}') "
+    return (f"CASE WHEN v IS NULL OR NOT (v:order_id IS NOT NULL OR coalesce(startswith(schema_of_variant(v), 'OBJECT'), "
+            f"false)) THEN array('{NOT_OBJECT}') "
             f"ELSE filter(array({listed}), r -> r IS NOT NULL) END")
 
 
 TYPED_ITEMS = (
     "transform(cks, c -> named_struct("
-    "'product_id', try_variant_get(c.x, '$.product_id', 'string'), "
-    "'product_name', try_variant_get(c.x, '$.product_name', 'string'), "
-    "'category', try_variant_get(c.x, '$.category', 'string'), "
+    "'product_id', try_variant_get(c.f.product_id, '$', 'string'), "
+    "'product_name', try_variant_get(c.f.product_name, '$', 'string'), "
+    "'category', try_variant_get(c.f.category, '$', 'string'), "
     f"'unit_price', c.price, 'quantity', {QUANTITY}, "
     f"'line_total', c.price * {QUANTITY}))"
 )
