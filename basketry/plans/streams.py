@@ -8,7 +8,7 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.timefmt import minute_label
@@ -128,10 +128,8 @@ def stream_minute_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-name revenue and quantity; returns the current top five."""
-    p = _dashboard(spark, folder, "stream_top_products").table("products")
-    top = p.orderBy(revenue_total().desc(), "first_seen").limit(5)
-    rank = F.row_number().over(Window.orderBy(revenue_total().desc(), "first_seen"))
-    return top.select(rank.cast("int").alias("rank"), "product_name",
+    top = _dashboard(spark, folder, "stream_top_products").top_products()
+    return top.select(F.col("rank").cast("int").alias("rank"), "product_name",
                       revenue_total().alias("revenue"),
                       F.col("quantity").try_cast("long").alias("quantity"))
 
