@@ -9,12 +9,17 @@ is trimmed or case-folded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.schemas import LAKE_COLUMNS, PERMISSIVE_ORDER
 
 
+def permissive_items(value: Column) -> Column:
+    """The item list of a record's value as the lake reads it."""
+    return F.from_json(value.cast("string"), PERMISSIVE_ORDER).getField("items")
+
+
 def parse_order_events(raw: DataFrame) -> DataFrame:
     """One typed nested order per stream record, copies included.
 

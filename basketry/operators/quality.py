@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.functions.money import exact_sum
 from basketry.functions.text import fold
 from basketry.functions.timefmt import utc_day
 from basketry.operators.orders import stored_ids
+from basketry.operators.parse import permissive_items
 from basketry.operators.sequence import prior_max
-from basketry.operators.validate import check_records
+from basketry.operators.validate import check_records, items_total
 from basketry.schemas import LAKE_LINE
 
 DECLARED_ORDER_KEYS = ("order_id", "customer_id", "country", "currency", "items")
@@ -79,6 +81,49 @@ def out_of_order_events(raw: DataFrame) -> DataFrame:
             .select("partition", "offset", "timestamp", lag.alias("lag_us")))
 
 
+def late_orders_report(accepted: DataFrame) -> DataFrame:
+    """Accepted orders created before one that arrived earlier in their
+    partition, with the lag in microseconds and the revenue affected."""
+    orders = accepted.select("order_id", "partition", "offset", "currency", "created_at", "total_amount")
+    # The scan reads its input twice.
+    with_max = prior_max(orders.checkpoint(), "created_at")
+    lag = F.unix_micros("prior_max") - F.unix_micros("created_at")
+    return (with_max.where(F.col("created_at") < F.col("prior_max"))
+            .select("order_id", "partition", "offset", "currency", "created_at",
+                    lag.alias("lag_us"), F.col("total_amount").alias("revenue")))
+
+
+def live_lake_revenue_gap(raw: DataFrame) -> DataFrame:
+    """Per UTC day and cause: records, and the revenue that the live dashboard and the lake take from them.
+
+    Each record has one cause: 'copy' for all but one of the rows with the same
+    partition and offset, 'rejected' if it fails the lenient rules, 'accepted'
+    for the first arrival of an order, else 'duplicate'.  Only accepted records
+    count live; the lake prices every row, leaving out lines without a finite total.
+    """
+    price = lambda x: x.getField("unit_price") * x.getField("quantity")
+    finite = lambda t: t.isNotNull() & ~F.isnan(t) & (F.abs(t) < float("inf"))
+    lines = F.filter(F.transform(permissive_items(F.col("value")), price), finite)
+    priced = check_records(raw, "partition", "offset", "timestamp", "value").select(
+        "partition", "offset", "timestamp", "order_id", "valid", F.when(F.col("valid"), items_total()).alias("live"),
+        F.coalesce(F.aggregate(lines, F.lit(0.0), lambda s, t: s + t), F.lit(0.0)).alias("lake"))
+    # Copies are equal, so any of them stands for all.
+    records = priced.groupBy("partition", "offset").agg(
+        F.count("*").alias("n"), *(F.any_value(c).alias(c) for c in ("timestamp", "order_id", "valid", "live", "lake"))).checkpoint()
+    # A minimum per id, joined back by record, spreads an id that many records share.
+    first = (records.where("valid").groupBy("order_id").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first"))
+             .select("first.partition", "first.offset", F.lit(True).alias("accepted")))
+    cause = F.when(~F.col("valid"), "rejected").when(F.col("accepted"), "accepted").otherwise("duplicate")
+    own = F.struct(cause.alias("cause"), F.lit(1).cast("long").alias("records"),
+                   F.when(F.col("accepted"), F.col("live")).otherwise(0.0).alias("live"), F.col("lake"))
+    copies = F.struct(F.lit("copy").alias("cause"), (F.col("n") - 1).alias("records"), F.lit(0.0).alias("live"),
+                      (F.col("lake") * (F.col("n") - 1)).alias("lake"))
+    causes = records.join(first, ["partition", "offset"], "left").select(
+        utc_day(F.col("timestamp")).alias("day"), F.inline(F.array(own, copies))).where("records > 0")
+    return causes.groupBy("day", "cause").agg(
+        F.sum("records").alias("records"), exact_sum(F.col("live")).alias("live_revenue"), exact_sum(F.col("lake")).alias("lake_revenue"))
+
+
 def unknown_field_report(raw: DataFrame) -> DataFrame:
     """Undeclared keys per level ('order' or 'item') and how many records
     hold them.  Keys are read from JSON text, repeated keys included."""

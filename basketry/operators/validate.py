@@ -9,7 +9,7 @@ requires it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import jsonrules as R
@@ -93,12 +93,16 @@ def valid_orders(raw: DataFrame, strict: bool = False) -> DataFrame:
     ))
     return typed.select(
         "*",
-        F.aggregate("items", F.lit(0.0).cast("double"),
-                    lambda acc, x: acc + x.getField("line_total")).alias("total_amount"),
+        items_total().alias("total_amount"),
         F.size("items").cast("int").alias("item_count"),
     )
 
 
+def items_total() -> Column:
+    """Sum of the line totals of checked ``items`` in list order, 0 for none."""
+    return F.aggregate("items", F.lit(0.0).cast("double"), lambda acc, x: acc + x.getField("line_total"))
+
+
 def default_currency(orders: DataFrame, default: str = "USD") -> DataFrame:
     """Fill an absent currency (the live API's default); keeps what was sent
     in ``currency_sent``."""

@@ -251,3 +251,13 @@ FROM order_events e
 JOIN flagged f ON e."partition" = f."partition" AND e."offset" = f."offset"
 WHERE NOT f.valid
 """
+
+LATE_ORDERS_REPORT = CHECKED + """,
+scanned AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM accepted)
+SELECT order_id, "partition", "offset", currency, "timestamp" AS created_at,
+       CAST(epoch_us(prior_max) - epoch_us("timestamp") AS BIGINT) AS lag_us, total_amount AS revenue
+FROM scanned WHERE "timestamp" < prior_max
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import quality as Q
+from basketry.operators.orders import accepted_orders
 from basketry.session import ensure_utc
 from basketry.sources.tables import read_order_events, read_table
 
@@ -40,3 +41,15 @@ def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Records failing each validation rule per UTC day."""
     ensure_utc(spark)
     return Q.rejection_reasons(read_order_events(spark, folder))
+
+
+def late_orders_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted orders that arrived after a later-created one of their partition, with lag and revenue."""
+    ensure_utc(spark)
+    return Q.late_orders_report(accepted_orders(read_order_events(spark, folder)))
+
+
+def live_lake_revenue_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Why dashboard and lake report different revenue for the same stream, by day and cause."""
+    ensure_utc(spark)
+    return Q.live_lake_revenue_gap(read_order_events(spark, folder))

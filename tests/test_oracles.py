@@ -52,6 +52,7 @@ PAIRS = {
                                  star.top_products_by_category),
     "partition_lake_by_day": (warehouse_sql.PARTITION_LAKE_BY_DAY, star.partition_lake_by_day),
     "out_of_order_events": (quality_sql.OUT_OF_ORDER_EVENTS, quality.out_of_order_events),
+    "late_orders_report": (ingest_sql.LATE_ORDERS_REPORT, quality.late_orders_report),
     "validate_orders": (ingest_sql.VALIDATE_ORDERS, ingest.validate_orders),
     "rejection_reasons": (ingest_sql.REJECTION_REASONS, quality.rejection_reasons),
     "basket_size_distribution": (ingest_sql.BASKET_SIZE_DISTRIBUTION,

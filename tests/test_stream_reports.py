@@ -13,6 +13,7 @@ from basketry.operators import metrics as M
 from basketry.operators import orders as O
 from basketry.operators import quality as Q
 from basketry.operators import sequence
+from basketry.operators.parse import lake_lines
 
 
 @pytest.fixture(scope="module")
@@ -167,3 +168,25 @@ def test_live_metrics(raw, rows):
         sum(t for *_, t in orders), abs=0.006)
     recent = sorted(per_minute)[-10:]
     assert [m.bucket for m in snap.revenue_last_10_min] == recent
+
+
+def test_revenue_gap_has_one_cause_per_record(raw, rows):
+    counts, live, seen, orders = {}, {}, set(), set()
+    for partition, offset, ts, value in sorted(rows, key=lambda r: (r[2], r[0], r[1])):
+        ok, _, doc = brute.check(value)
+        if (partition, offset) in seen:
+            cause = "copy"
+        elif not ok:
+            cause = "rejected"
+        else:
+            cause = "duplicate" if doc["order_id"] in orders else "accepted"
+            orders.add(doc["order_id"])
+        seen.add((partition, offset))
+        key = (ts.date(), cause)
+        counts[key] = counts.get(key, 0) + 1
+        live[key] = live.get(key, 0) + (brute.priced(doc)[1] if cause == "accepted" else 0)
+    got = {(r.day, r.cause): r for r in Q.live_lake_revenue_gap(raw).collect()}
+    assert {k: r.records for k, r in got.items()} == counts
+    assert all(got[k].live_revenue == pytest.approx(v, rel=1e-9, abs=1e-6) for k, v in live.items())
+    lake = lake_lines(raw).where("not isnan(line_total) and abs(line_total) < double('inf')")
+    assert sum(r.lake_revenue for r in got.values()) == pytest.approx(lake.agg(F.sum("line_total")).first()[0], rel=1e-9)
