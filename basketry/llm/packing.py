@@ -44,8 +44,11 @@ class Packer:
     def __init__(self, limits: Limits, first_id: int):
         self.limits, self.next_id = limits, first_id
         self.all = np.array(astuple(limits), float)
-        self.waiting: dict[tuple[int, int], list[Piece]] = {}
         self.tokens = 0
+        # Pieces of equal needs wait on one shelf; the arrays tell each shelf's needs and whether it holds any.
+        self.place_of: dict[tuple[int, int], int] = {}
+        self.shelves: list[list[Piece]] = []
+        self.needs, self.stock = np.empty((64, 3)), np.zeros(64, bool)
 
     def add(self, key: int, size: int, prompt: int) -> None:
         """Let an example wait in pieces that a sequence can take whole."""
@@ -55,27 +58,33 @@ class Packer:
 
     def put(self, piece: Piece) -> None:
         _, start, size, prompt = piece
-        loss = max(0, start + size - max(start, prompt))
-        self.waiting.setdefault((size, loss), []).append(piece)
+        need = size, max(0, start + size - max(start, prompt))
+        at = self.place_of.setdefault(need, len(self.shelves))
+        if at == len(self.shelves):
+            self.shelves.append([])
+            if at == len(self.stock):
+                self.needs, self.stock = np.concatenate([self.needs, self.needs]), np.concatenate([self.stock, self.stock & False])
+            self.needs[at] = size, 1, need[1]
+        self.shelves[at].append(piece)
+        self.stock[at] = True
         self.tokens += size
 
-    def fill(self, needs: np.ndarray, room: int) -> list[tuple[Piece, int]]:
-        """Take waiting pieces for one sequence, each with its offset; ``needs`` lists theirs without repeats."""
+    def fill(self, room: int) -> list[tuple[Piece, int]]:
+        """Take waiting pieces for one sequence of at most ``room`` tokens, each with its offset."""
         left, offset, taken = np.array([room, *self.all[1:]]), 0, []
-        weights, stock = needs / self.all, np.ones(len(needs), bool)
-        while left[0] > 0 and left[1] > 0 and stock.any():
-            fits = stock & (needs <= left).all(1)
-            best = int(np.where(fits, weights @ (left / self.all), -1).argmax())
+        while left[0] > 0 and left[1] > 0 and self.tokens:
+            needs, stock = self.needs[:len(self.shelves)], self.stock[:len(self.shelves)]
+            fits = stock & (needs[:, 0] <= left[0]) & (needs[:, 2] <= left[2])
+            best = int(np.where(fits, needs @ (left / self.all ** 2), -1).argmax())
             if not fits[best]:
                 best = int(np.where(stock, needs[:, 0], -1).argmax())
             length, loss = int(needs[best, 0]), int(needs[best, 2])
             size = int(min(left[0], length - max(0, loss - left[2])))
             if size <= 0:
                 break
-            shelf = self.waiting[length, loss]
-            key, start, _, prompt = shelf.pop()
+            key, start, _, prompt = self.shelves[best].pop()
+            self.stock[best] = bool(self.shelves[best])
             self.tokens -= length
-            stock[best] = bool(shelf)
             if size < length:
                 self.put((key, start + size, length - size, prompt))
             taken.append(((key, start, size, prompt), offset))
@@ -92,9 +101,7 @@ class Packer:
         """
         placed, whole = [], self.limits.tokens
         while self.tokens >= (1 if last else whole):
-            self.waiting = {need: shelf for need, shelf in self.waiting.items() if shelf}
-            needs = np.array([(size, 1, loss) for size, loss in self.waiting], float)
-            taken = self.fill(needs, min(whole, self.tokens))
+            taken = self.fill(min(whole, self.tokens))
             size = sum(piece[2] for piece, _ in taken)
             keep = size if size == whole else 1 << size.bit_length() - 1
             for (key, start, length, prompt), offset in taken:
@@ -117,7 +124,7 @@ def pack_batches(batches: Iterator[pa.RecordBatch], limits: Limits) -> Iterator[
         if placed := packer.place(last):
             out = [(held[k][0], s, held[k][1][4 * s:4 * (s + n)], len(held[k][1]) // 4, q, o) for k, s, n, q, o in placed]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), PIECES)], schema=PIECES)
-        for k in held.keys() - {piece[0] for shelf in packer.waiting.values() for piece in shelf}:
+        for k in held.keys() - {piece[0] for shelf in packer.shelves for piece in shelf}:
             del held[k]
 
     for batch in batches:
