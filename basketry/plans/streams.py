@@ -96,16 +96,32 @@ def stream_minute_revenue_late_cutoff(spark: SparkSession, folder: str) -> DataF
     return spark.read.parquet(root + "/minutes")
 
 
-def _dashboard(spark: SparkSession, folder: str, job: str) -> J.LiveDashboard:
+def _dashboard(spark: SparkSession, folder: str, job: str, by: str | None = None,
+               stored: tuple[DataFrame, DataFrame] | None = None) -> J.LiveDashboard:
     raw, root = _setup(spark, folder, job)
-    dash = J.LiveDashboard(spark, root + "/live")
-    run_to_end(dash.start(raw, root + "/checkpoint"))
+    dash = J.LiveDashboard(spark, root + "/live", by)
+    run_to_end(dash.start(raw, root + "/checkpoint", stored=stored))
     return dash
 
 
 def stream_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The live dashboard kept over the stream; returns the latest snapshot."""
-    return _dashboard(spark, folder, "stream_dashboard").latest_snapshot()
+    return _dashboard(spark, folder, "stream_dashboard").latest_snapshot().drop("scope")
+
+
+def stream_dashboard_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """A live dashboard for each currency; returns the latest snapshot, one row per currency with orders."""
+    latest = _dashboard(spark, folder, "stream_dashboard_by_currency", by="currency").latest_snapshot()
+    return latest.withColumnRenamed("scope", "currency").drop("batch_id")
+
+
+def restart_live_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The live dashboard begun anew from the order store, then kept over the stream; returns the latest snapshot.
+
+    Orders that the store holds count as stored, and their records in the stream are repeats.
+    """
+    stored = read_table(spark, folder, "store_orders"), read_table(spark, folder, "store_order_items")
+    return _dashboard(spark, folder, "restart_live_dashboard", stored=stored).latest_snapshot().drop("scope", "batch_id")
 
 
 def stream_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,13 +57,3 @@ def read_version_before(spark: SparkSession, path: str, batch_id: int) -> DataFr
     """The latest version written by a batch before ``batch_id``."""
     earlier = [b for b in batch_ids(spark, path) if b < batch_id]
     return spark.read.parquet(f"{path}/batch_id={earlier[-1]}") if earlier else None
-
-
-def read_versions_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """All versions written by batches before ``batch_id``, with their
-    ``batch_id`` (a partition column, so later folders are pruned)."""
-    from pyspark.sql import functions as F
-
-    if not any(b < batch_id for b in batch_ids(spark, path)):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)

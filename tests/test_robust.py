@@ -13,7 +13,9 @@ from basketry.operators.increment import StarLoader
 from basketry.operators.orders import accepted_orders
 from basketry.operators.validate import validate_orders
 from basketry.schemas import LAKE_LINE, STREAM_RECORD
+from basketry.sources.tables import replay_order_events
 from basketry.streaming.jobs import LiveDashboard
+from basketry.streaming.runner import run_to_end
 
 T0 = dt.datetime(2026, 3, 1, 12)
 
@@ -43,9 +45,11 @@ def test_huge_amounts_do_not_stop_live_metrics(spark):
     one = metrics.summary(accepted).first()
     assert one.total_orders == 4 and abs(one.total_revenue / 1e30 - 1) < 1e-9
     assert metrics.top_products(accepted).first().quantity is None  # beyond 64 bits
-    live = LiveDashboard(spark, tempfile.mkdtemp(prefix="huge-"))
-    live.process(raw.where("offset < 2"), 0)
-    live.process(raw.where("offset >= 2"), 1)
+    folder = tempfile.mkdtemp(prefix="huge-")
+    raw.where("offset < 2").coalesce(1).write.parquet(folder + "/order_events-0.parquet")
+    raw.where("offset >= 2").coalesce(1).write.parquet(folder + "/order_events-1.parquet")
+    live = LiveDashboard(spark, folder + "/live")
+    run_to_end(live.start(replay_order_events(spark, folder, max_files_per_trigger=1), folder + "/checkpoint"))
     snapshot = live.latest_snapshot().first()
     assert snapshot.summary.total_orders == 4 and abs(snapshot.summary.total_revenue / 1e30 - 1) < 1e-9
 

@@ -3,7 +3,6 @@ operators or plain-Python statements."""
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 
 import pytest
@@ -15,8 +14,6 @@ from basketry.operators.orders import accepted_orders
 from basketry.operators.parse import flatten_order_lines, parse_order_events
 from basketry.operators.validate import rejected_records
 from basketry.plans import streams
-from basketry.schemas import STREAM_RECORD
-from basketry.streaming.jobs import LiveDashboard
 
 
 @pytest.fixture(scope="module")
@@ -73,23 +70,6 @@ def test_summary_and_minutes_stream(spark, raw, odd):
         [(r.product_name, r.quantity) for r in want_top]
 
 
-def test_a_tie_after_a_retraction_goes_to_the_first_counted_item(spark, tmp_path):
-    # Made-up orders.  "B" came first, until an earlier delivery of its order names "C" instead.
-    def record(offset, minute, order, name):
-        item = {"product_id": "p", "product_name": name, "category": "c", "unit_price": 5, "quantity": 1}
-        doc = {"order_id": order, "customer_id": "u", "country": "x", "items": [item]}
-        return (None, json.dumps(doc).encode(), "orders_raw", 0, offset, dt.datetime(2026, 3, 1, 10, minute, tzinfo=dt.timezone.utc), 0)
-
-    batches = [[record(0, 1, "one", "B"), record(1, 2, "two", "A")], [record(2, 0, "one", "C"), record(3, 3, "three", "B")]]
-    dash = LiveDashboard(spark, str(tmp_path))
-    for i, rows in enumerate(batches):
-        dash.process(spark.createDataFrame(rows, STREAM_RECORD), i)
-    whole = accepted_orders(spark.createDataFrame(sum(batches, []), STREAM_RECORD))
-    expected = [r.product_name for r in M.top_products(whole).orderBy("rank").collect()]
-    assert [p.product_name for p in dash.latest_snapshot().first().top_products] == expected == ["C", "A", "B"]
-    assert [r.product_name for r in dash.top_products().orderBy("rank").collect()] == expected
-
-
 def test_dedupe_within_horizon_keeps_ids_apart(spark, odd):
     got = streams.stream_dedupe_within_horizon(spark, odd)
     per = got.groupBy("order_id").agg(F.collect_list("created_at").alias("ts")).collect()

@@ -96,16 +96,10 @@ def test_replayed_batch_rewrites_only_itself(spark, split_odd):
     out = tempfile.mkdtemp(prefix="replay-")
     raw = replay_order_events(spark, folder, max_files_per_trigger=1)
     dash = J.LiveDashboard(spark, out + "/live")
-    seen = {}
-
-    def capture(df, batch_id):
-        dash.process(df, batch_id)
-        seen[batch_id] = df.sparkSession.createDataFrame(df.collect(), df.schema)
-
-    from basketry.streaming.runner import start
-    run_to_end(start(raw.writeStream.foreachBatch(capture), out + "/ck"))
+    run_to_end(dash.start(raw, out + "/ck"))
     before = dash.latest_snapshot().collect()[0]
-    dash.process(seen[1], 1)  # replay an earlier batch
+    second = spark.read.parquet(f"{dash.changes_path}/batch_id=1")
+    dash.process(spark.createDataFrame(second.collect(), second.schema), 1)  # replay an earlier batch
     after = dash.latest_snapshot().collect()[0]
     assert before == after
     assert dash.table("summary").collect()[0].orders == before.summary.total_orders
