@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.schemas import STORE_ORDER_COLUMNS
+from basketry.schemas import LAKE_LINE, STORE_ORDER_COLUMNS
 
 ITEM_FIELDS = ("id", "product_id", "product_name", "category", "unit_price",
                "quantity", "line_total")
@@ -49,6 +49,22 @@ def orders_with_items(store_orders: DataFrame, store_items: DataFrame) -> DataFr
             .select(*STORE_ORDER_COLUMNS, F.coalesce("items", empty).alias("items")))
 
 
+def orders_missing_in(lake: DataFrame, store_orders: DataFrame) -> DataFrame:
+    """Stored headers whose order_id no line of the lake has."""
+    return store_orders.join(lake.select("order_id").distinct(), "order_id", "left_anti").select(*STORE_ORDER_COLUMNS)
+
+
+def stored_order_lines(headers: DataFrame, store_items: DataFrame) -> DataFrame:
+    """Lake lines of stored orders, one per item, with the stored values.
+
+    The lake needs a time: headers without ``created_at`` give no line.
+    """
+    h = headers.where(F.col("created_at").isNotNull()).select(
+        F.col("id").alias("_hid"), F.col("order_id").alias("_order"), "customer_id", "country", "currency", F.col("created_at").alias("order_ts"))
+    lines = store_items.join(h, F.col("order_id") == F.col("_hid")).withColumn("order_id", F.col("_order"))
+    return lines.select(*(F.col(f.name).cast(f.dataType) for f in LAKE_LINE.fields))
+
+
 def cascade_delete(store_orders: DataFrame, store_items: DataFrame,
                    requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Surviving (headers, items) after the delete requests.

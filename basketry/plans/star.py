@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.money import to_decimal
+from basketry.operators import customers as C
 from basketry.operators import quality as Q
 from basketry.operators import reports as R
 from basketry.operators import star as ST
@@ -48,6 +49,23 @@ def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(f"{NAMESPACE}.fact_order_item").select(*FACT_COLUMNS)
 
 
+def load_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a customer had one country, or a product one name and category.
+
+    Both histories are published beside the star's tables.  They are built from the whole lake, so lines
+    that reach it late correct earlier periods.
+    """
+    ensure_utc(spark)
+    lines = ST.fact_lines(read_lake(spark, folder)).checkpoint()
+    parts = {"customer": ("country",), "product": ("product_name", "category")}
+    publish_star(spark, NAMESPACE, {f"{name}_history": C.attribute_history(lines, f"{name}_id", attributes) for name, attributes in parts.items()},
+                 location=run_folder(spark, "load_dimension_history") + "/warehouse",
+                 namespace_location=f"{shared_root(spark)}/basketry/warehouse/{NAMESPACE}.db")
+    both = (spark.table(f"{NAMESPACE}.{name}_history").withColumn("dimension", F.lit(name)) for name in parts)
+    return next(both).unionByName(next(both), allowMissingColumns=True).select(
+        "dimension", "id", "country", "product_name", "category", "valid_from", "valid_to")
+
+
 def partition_lake_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the lake into day partitions, every row kept."""
     ensure_utc(spark)
@@ -245,3 +263,13 @@ def lake_null_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Row, null and NaN counts for every lake column."""
     ensure_utc(spark)
     return Q.lake_null_audit(read_lake(spark, folder))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the customers won in each week come back in later weeks, and what they spend."""
+    return C.customer_retention(_star(spark, folder).lines)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that customers buy in the same order, and how much more often than by chance."""
+    return C.products_bought_together(_star(spark, folder).lines)

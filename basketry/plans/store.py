@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import store as S
+from basketry.operators.parse import lake_lines
 from basketry.session import ensure_utc, run_folder
 from basketry.sources import store as store_sink
-from basketry.sources.tables import read_table
+from basketry.sources.lake import OrderLake
+from basketry.sources.tables import read_lake, read_order_events, read_table
 
 
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -61,8 +63,29 @@ def empty_orders(spark: SparkSession, folder: str) -> DataFrame:
 def store_stream_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Stream orders that the store also holds, with both totals compared."""
     from basketry.operators.orders import accepted_orders
-    from basketry.sources.tables import read_order_events
 
     ensure_utc(spark)
     return S.store_stream_reconciliation(accepted_orders(read_order_events(spark, folder)),
                                          read_table(spark, folder, "store_orders"))
+
+
+def backfill_lake_from_store(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+    """Add the lines of stored orders that the lake lacks; returns the added lines.
+
+    ``lake`` names the folder that keeps the lake; it takes in the history and the stored stream records
+    when new.  Readers see a backfill once all of it is written, and a further run adds nothing.  Missing
+    orders without a creation time can't be placed in the lake; they are listed in ``left_out`` beside it.
+    """
+    orders, items = _tables(spark, folder, "store_orders", "store_order_items")
+    root = lake or run_folder(spark, "backfill_lake_from_store")
+    kept = OrderLake(spark, root)
+    kept.add(read_lake(spark, folder), sequence=1)
+    kept.add(lake_lines(read_order_events(spark, folder)), sequence=2)
+    missing = S.orders_missing_in(kept.scan(), orders).checkpoint()
+    left_out = f"{root}/left_out"
+    run = store_sink.commit_name(store_sink.next_sequence(spark, left_out), "snapshot")
+    store_sink.commit(spark, left_out, run, {"orders": missing.where("created_at is null")})
+    added = S.stored_order_lines(missing, items).checkpoint()
+    if not added.isEmpty():
+        kept.add(added)
+    return added
