@@ -138,7 +138,8 @@ def highest_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Data
 
     def search(asked: DataFrame, rows: DataFrame) -> DataFrame:
         """``asked`` has ``least`` and ``bucket``; both sides meet by bucket and block."""
-        tile = lambda frame: frame.withColumn("tile", F.col("bucket") * F.lit(blocks) + F.col("block"))
+        # Both sides need one type: Spark deals equal numbers of different types to different partitions.
+        tile = lambda frame: frame.withColumn("tile", F.col("bucket").cast("long") * blocks + F.col("block"))
         left = tile(asked).select("tile", "query_id", F.col("vector").alias("asked"), "least").groupBy("tile")
         right = tile(rows.withColumn("block", F.explode(within))).select("tile", "vec_id", "vector").groupBy("tile")
         empty = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())]).empty_table()

@@ -43,6 +43,19 @@ def test_highest_products_equal_brute_force(spark, monkeypatch):
     assert found(frame) == expected
 
 
+def test_queries_meet_their_buckets_in_many_partitions(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    vectors = {i: rng.normal(size=4).astype("f4").tolist() for i in range(400)}
+    frame = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<float>")
+    monkeypatch.setattr(product_search, "BUCKET", 50)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        assert found(frame) == best(vectors, lambda i: i % 20 == 0, 5)
+    finally:
+        spark.conf.unset(merging)
+
+
 def test_fewer_vectors_than_asked_for(spark):
     frame = spark.createDataFrame([(20, [1.0]), (3, [-1.0]), (1, [-1.0])], "vec_id long, embedding array<float>")
     assert found(frame) == [(20, 1, 1, -65536), (20, 2, 3, -65536)]
