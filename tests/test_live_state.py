@@ -100,3 +100,11 @@ def test_a_dashboard_restarted_from_the_store(spark, odd):
         name[0], name[1], name[2] = name[0] + i.line_total, name[1] + i.quantity, min(name[2] or place, place)
     best = sorted(sold.items(), key=lambda s: (-round(s[1][0], 6), s[1][2]))[:5]
     assert [(p.product_name, p.revenue, p.quantity) for p in got.top_products] == [(n, pytest.approx(v[0]), v[1]) for n, v in best]
+
+
+def test_order_state_needs_no_python_per_order(spark, tmp_path):
+    feed(spark, tmp_path, 0)
+    dash = LiveDashboard(spark, f"{tmp_path}/live", "currency")
+    query = dash.start(replay_order_events(spark, f"{tmp_path}"), f"{tmp_path}/checkpoint")
+    run_to_end(query)
+    assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
