@@ -70,3 +70,12 @@ def test_scans_read_one_window_of_both_parts(spark, folder, tmp_path):
     got = OrderLake(spark, lake).scan(start, end).drop("order_date")
     want = whole_lake(spark, folder).where((F.col("order_ts") >= F.lit(start)) & (F.col("order_ts") < F.lit(end)))
     assert not want.isEmpty() and same(got, want)
+
+
+def test_the_second_start_takes_all_waiting_files_at_once(spark, odd, tmp_path):
+    records = spark.read.parquet(f"{odd}/order_events.parquet")
+    records.repartition(8).write.parquet(f"{tmp_path}/order_events.parquet")
+    spark.read.parquet(f"{odd}/order_lake.parquet").limit(5).write.parquet(f"{tmp_path}/order_lake.parquet")
+    extend_order_lake(spark, str(tmp_path), f"{tmp_path}/lake")
+    batches = [f for f in (tmp_path / "lake/checkpoint/commits").iterdir() if f.name.isdigit()]
+    assert 2 <= len(batches) < 8
