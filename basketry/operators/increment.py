@@ -15,7 +15,7 @@ Loading the same window twice gives the same tables: the fact days are
 replaced, and the dimension merge is idempotent.
 
 Finding order ids held on earlier days reads the fact's ``order_id`` column
-for all earlier days.
+for all earlier days, but shuffles only the ids that the window has too.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ from basketry.sources.fs import path_exists
 # Lake attributes kept beside the fact columns in the loader's fact folders,
 # so the dimension merge reads them back instead of recomputing the lines.
 ATTRIBUTES = ("country", "product_name", "category")
+# Order ids of a window that are sent to every executor; with more, the fact's history is shuffled.
+BROADCAST_IDS = 4_000_000
 
 
 def candidates(lines: DataFrame) -> DataFrame:
@@ -71,6 +73,9 @@ class StarLoader:
         if path_exists(self.spark, self.fact_path):
             earlier = self.fact().where(F.col("order_date") < F.lit(start))
             earlier = earlier.where(F.col("order_id").isNotNull()).select("order_id")
+            ids = window_lake.select("order_id").distinct()
+            if ids.count() <= BROADCAST_IDS:
+                earlier = earlier.join(F.broadcast(ids), "order_id", "left_semi").distinct()
             lines = lines.join(earlier, "order_id", "left_anti")
         facts = to_fact(lines, keep=ATTRIBUTES).withColumn("order_date", utc_day(F.col("order_ts")))
         folders = []

@@ -3,13 +3,16 @@ incremental warehouse loads, and the approximate reports' bounds."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
 import brute
+from basketry.operators import increment
 from basketry.plans import approx, ingest, star
+from basketry.schemas import LAKE_LINE
 from basketry.sources.tables import read_lake
 
 
@@ -149,3 +152,15 @@ def test_normalized_orders_rebuild_to_the_same_orders(spark, odd):
                        ["order_id", "pos"]).drop("pos")
     rebuilt = S.orders_with_items(headers, items)
     assert rebuilt.exceptAll(stored).count() == 0 and stored.exceptAll(rebuilt).count() == 0
+
+
+@pytest.mark.parametrize("ids", [0, 100])
+def test_orders_of_earlier_days_stay_out_whether_ids_are_broadcast_or_not(spark, tmp_path, monkeypatch, ids):
+    monkeypatch.setattr(increment, "BROADCAST_IDS", ids)
+    day = lambda d: dt.datetime(2026, 3, d, 12, tzinfo=dt.timezone.utc)
+    line = lambda order, d: (order, "u", "x", "USD", "p", "P", "c", 1.0, 1, 1.0, day(d))
+    loader = increment.StarLoader(spark, f"{tmp_path}/star")
+    for d, names in ((1, ["a", None]), (2, ["a", "b", None]), (3, ["b", "c"]), (2, ["a", "b", None])):
+        loader.load(spark.createDataFrame([line(n, d) for n in names], LAKE_LINE), day(d).date(), day(d + 1).date())
+    got = sorted((r.order_date.day, r.order_id or "") for r in loader.fact().collect())
+    assert got == [(1, ""), (1, "a"), (2, ""), (2, "b"), (3, "c")]
