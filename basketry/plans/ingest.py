@@ -96,7 +96,8 @@ def store_live_orders(spark: SparkSession, folder: str) -> DataFrame:
     stored = read_table(spark, folder, "store_orders")
     items = read_table(spark, folder, "store_order_items")
     root = run_folder(spark, "store_live_orders")
-    fresh = O.new_orders(O.accepted_orders(raw), stored)
+    checked = V.checked_once(raw, root + "/checked")
+    fresh = O.new_orders(O.first_per_order(V.typed_orders(checked)), stored)
     nested = S.assign_store_ids(S.priced_order_rows(fresh), S.max_store_id(stored))
     nested.write.mode("overwrite").parquet(root + "/staged")
     staged = spark.read.parquet(root + "/staged")
@@ -104,8 +105,8 @@ def store_live_orders(spark: SparkSession, folder: str) -> DataFrame:
     new_items = S.assign_item_ids(new_items, S.max_store_id(items))
     store_sink.commit(spark, root + "/store", store_sink.commit_name(1, "batch"),
                       {"store_orders": headers, "store_order_items": new_items})
-    V.rejected_records(raw).write.mode("overwrite").parquet(root + "/rejected")
-    (O.dedupe_orders(raw, stored).where(F.col("status") == "duplicate")
+    V.rejected(checked).select(*raw.columns, "reasons").write.mode("overwrite").parquet(root + "/rejected")
+    (O.dedupe_checked(checked, stored).where(F.col("status") == "duplicate")
      .withColumn("reasons", F.array(F.lit("order_id already stored or repeated")))
      .write.mode("overwrite").parquet(root + "/duplicates"))
     return staged.select("order_id", "customer_id", "country", "currency",
