@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from basketry.operators import increment
+from basketry.operators import increment, orders, validate
 from basketry.plans import approx, ingest, star
 from basketry.schemas import LAKE_LINE
-from basketry.sources.tables import read_lake
+from basketry.sources.tables import read_lake, read_order_events, read_table
+from basketry.streaming.jobs import LiveOrderStore
 
 
 def test_published_records_round_trip(spark, odd):
@@ -154,6 +155,22 @@ def test_normalized_orders_rebuild_to_the_same_orders(spark, odd):
     assert rebuilt.exceptAll(stored).count() == 0 and stored.exceptAll(rebuilt).count() == 0
 
 
+def test_live_order_jobs_check_each_record_once(spark, odd, tmp_path, monkeypatch):
+    calls = []
+    check = validate.check_records
+    monkeypatch.setattr(validate, "check_records", lambda *a: calls.append(a) or check(*a))
+    monkeypatch.setattr(orders, "check_records", validate.check_records)
+    batch = ingest.store_live_orders(spark, odd).select("order_id").collect()
+    assert len(calls) == 1
+    raw, stored = read_order_events(spark, odd), read_table(spark, odd, "store_orders")
+    live = LiveOrderStore(spark, f"{tmp_path}/live", stored)
+    live.process(raw, 0)
+    assert len(calls) == 2
+    assert sorted(live.stored().select("order_id").collect()) == sorted(batch) != []
+    refused = spark.read.parquet(f"{tmp_path}/live/quarantine/*").select("partition", "offset", "value", "reasons")
+    assert sorted(map(repr, refused.collect())) == sorted(map(repr, validate.rejected_records(raw).select(*refused.columns).collect()))
+
+
 @pytest.mark.parametrize("ids", [0, 100])
 def test_orders_of_earlier_days_stay_out_whether_ids_are_broadcast_or_not(spark, tmp_path, monkeypatch, ids):
     monkeypatch.setattr(increment, "BROADCAST_IDS", ids)
