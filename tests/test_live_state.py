@@ -15,6 +15,7 @@ from basketry.plans import streams
 from basketry.schemas import STREAM_RECORD
 from basketry.sources.tables import read_order_events, read_table, replay_order_events
 from basketry.streaming.jobs import LiveDashboard
+from basketry.streaming.keyed import STATE_STORE, state_store
 from basketry.streaming.runner import batch_ids, run_to_end
 
 
@@ -108,3 +109,21 @@ def test_order_state_needs_no_python_per_order(spark, tmp_path):
     query = dash.start(replay_order_events(spark, f"{tmp_path}"), f"{tmp_path}/checkpoint")
     run_to_end(query)
     assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+
+
+def test_small_amounts_keep_all_their_places(spark, tmp_path):
+    rows = [record(0, 1, "one", "A", price=0.00000025), record(1, 2, "two", "A", price=0.5)]
+    spark.createDataFrame(rows, STREAM_RECORD).coalesce(1).write.parquet(f"{tmp_path}/tables/order_events-0.parquet")
+    dash = follow(spark, tmp_path / "tables", tmp_path)
+    assert float(dash.table("summary").first().revenue) == 0.50000025
+    assert [p.revenue for p in dash.latest_snapshot().first().top_products] == [0.50000025]
+
+
+def test_orders_are_written_to_state_without_a_lookup_each(spark):
+    def settings():
+        return {name: spark.conf.get(name, None) for name in STATE_STORE}
+
+    own = settings()
+    with state_store(spark):
+        assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
+    assert settings() == own
