@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
+from basketry.functions import jsonrules as R
 from basketry.operators import orders as O
 from basketry.operators import validate as V
 from basketry.schemas import STREAM_RECORD
@@ -115,3 +116,24 @@ def test_order_totals_match_python(spark, odd):
         assert got[oid].total_amount == pytest.approx(total, rel=1e-12, abs=1e-9)
         assert got[oid].currency == d.get("currency", "USD")
         assert got[oid].created_at == key[0]
+
+
+def test_usual_records_are_read_as_the_full_check_reads_them(spark, odd, monkeypatch):
+    """Made-up payloads; the pattern takes only records that pass every rule, and those give the same row."""
+    good = json.dumps(GOOD)
+    usual = [good, json.dumps(GOOD, separators=(",", ":")), f" {good}\n", _with(order_id='a"\\\u00e9\n', country="\u00e9"),
+             _with(items=[]), _with(items=GOOD["items"] * 5000), _with(item={"unit_price": 0, "quantity": -3}),
+             good.replace('"country"', '"coupon": null, "country"').replace("]}", '], "n": 1.5}')]
+    unusual = [v for v, _, strict in CASES if not strict] + [
+        good + "0", good.replace('"country"', '"order_id": "x", "country"'), good.replace("]}", '], "items": []}'),
+        good.replace('"country"', '"n": 1, "country"').replace("]}", '], "n": 2}'), good.replace("Mug", "M\tug"),
+        good.replace("2.5", "02.5"), good.replace("2.5", "1e999"), good.replace("Mug", "\\ud83d"),
+        _with(item={"quantity": 2 ** 63}), _with(item={"quantity": 2.5}), _with(item={"unit_price": "2.5"})]
+    matched = _records(spark, usual + unusual).select("offset", F.col("value").cast("string").rlike(R.USUAL).alias("m"))
+    assert {r.offset for r in matched.where("m").collect()} == set(range(len(usual)))
+
+    stored = spark.read.schema(STREAM_RECORD).parquet(odd + "/order_events.parquet").unionByName(_records(spark, usual + unusual))
+    quick = V.check_records(stored, "partition", "offset")
+    monkeypatch.setattr(R, "USUAL", "(?!)")
+    full = V.check_records(stored, "partition", "offset")
+    assert quick.exceptAll(full).isEmpty() and full.exceptAll(quick).isEmpty()
