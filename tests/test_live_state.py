@@ -127,3 +127,10 @@ def test_orders_are_written_to_state_without_a_lookup_each(spark):
     with state_store(spark):
         assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
     assert settings() == own
+
+
+def test_products_are_summed_without_the_place_of_each_item(spark, tmp_path):
+    feed(spark, tmp_path, 0)
+    dash = follow(spark, tmp_path, tmp_path)
+    assert set(dash.table("products").columns) == {"scope", "product_name", "orders", "revenue", "large", "quantity", "batch_id"}
+    assert [r.product_name for r in dash.top_products().orderBy("rank").collect()] == ["B", "A"]
