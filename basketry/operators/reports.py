@@ -58,7 +58,9 @@ def revenue_by_currency(star: Star) -> DataFrame:
 
 def measures_by_country_category(star: Star) -> DataFrame:
     """The four measures per (customer country, product category)."""
-    f = star.with_product(star.with_customer(star.fact))
+    # Each join sorts its rows with all their columns, so only those that are measured go in.
+    sold = star.fact.select("order_id", "customer_id", "product_id", "quantity", "line_total")
+    f = star.with_product(star.with_customer(sold).drop("customer_id")).drop("product_id", "product_name")
     return measures(f, by=("country", "category")).select(
         "country", "category", "revenue", "orders", "avg_order_value", "quantity")
 

@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from basketry.operators import reports
+from basketry.operators.star import Star
 from basketry.plans import approx, ingest, live, quality, star, store
 from basketry.session import run_folder
 from basketry.sources import lake as lake_io
@@ -50,3 +52,10 @@ def test_lookups_push_filters_and_prune_columns(spark, sf001):
     plan = _plan(store.lookup_orders(spark, sf001))
     assert "PushedFilters: [IsNotNull(kind), EqualTo(kind,lookup)" in plan
     assert "ReadSchema: struct<kind:string,order_id:string>" in plan
+
+
+def test_measures_sort_only_what_they_use(spark, sf001):
+    lines = read_lake(spark, sf001)
+    plan = reports.measures_by_country_category(Star(lines=lines))._jdf.queryExecution().optimizedPlan().toString()
+    for unused in ("currency", "unit_price"):
+        assert not [row for row in plan.splitlines() if unused in row and "Relation" not in row]
