@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from basketry.operators.hourly import HourlyLoader
+from basketry.operators.hourly import PART, HourlyLoader, repeated_orders
 from basketry.operators.star import Star
 from basketry.schemas import LAKE_LINE
 from basketry.sources.tables import read_lake
@@ -67,3 +67,23 @@ def test_history_is_not_shuffled(spark, sf001, tmp_path):
     held, few = (spark.read.parquet(str(tmp_path / name)) for name in ("fact", "few"))
     plan = HourlyLoader._also_held(held, few)._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_lines_of_orders_delivered_once_are_not_shuffled(spark, sf001, tmp_path):
+    lake = read_lake(spark, sf001)
+    parts = dict(zip(PART, (F.to_date("order_ts"), F.hour("order_ts"))))
+    plan = HourlyLoader(spark, str(tmp_path))._fact(lake, parts, long=True)._jdf.queryExecution().sparkPlan().toString().splitlines()
+    assert plan[0].startswith("Union")
+    once = [line for line in plan[1:] if line.startswith(":")]
+    assert any("FileScan" in line for line in once)
+    assert not any(word in line for line in once for word in ("Aggregate", "Window", "SortMergeJoin", "Exchange", "Rebalance"))
+
+
+def test_repeated_orders(spark):
+    # Made-up lines: "late" comes again later, "twice" has equal lines, "plain" two different ones.
+    def line(order, minute=0, quantity=1):
+        return (order, "c", "x", "USD", "p", "n", "k", 1.5, quantity, 1.5 * quantity, dt.datetime(2026, 1, 1, 0, minute, tzinfo=UTC))
+
+    lines = [line("late"), line("late", 5), line("twice"), line("twice"), line("plain"), line("plain", quantity=2), line("single"), line(None), line(None)]
+    ids = spark.createDataFrame([("late",), ("twice",)], "order_id string").select(F.xxhash64("order_id"))
+    assert rows(repeated_orders(spark.createDataFrame(lines, LAKE_LINE))) == rows(ids)
